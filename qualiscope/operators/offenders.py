@@ -237,3 +237,51 @@ def worst_by_avg_failures(offenders: DataFrame) -> DataFrame:
         .limit(1)
         .select("site_id", "rank", "avg_failures", "total_failures", "record_count")
     )
+
+
+def offenders_by_group(totals: DataFrame, group: list[str], criteria: str, limit: int) -> DataFrame:
+    """Top ``limit`` rows of every group, ranked from 1, in one pass.
+
+    A ranking window with a row-number filter plans as a per-partition group
+    limit before the shuffle, so a hot group sends at most ``limit`` rows per
+    input partition.
+    """
+    order = offender_order(criteria)
+    w = Window.partitionBy(*group).orderBy(*order)
+    return totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= int(limit))
+
+
+def submarket_offenders_all(
+    contribution: DataFrame,
+    district_map: DataFrame | None = None,
+    *,
+    start=None,
+    end=None,
+    criteria: str = "contribution",
+    limit: int = 1000,
+    cuts=SEVERITY_CUTS,
+) -> DataFrame:
+    """The submarket offender ranking for every submarket at once, with severity.
+
+    Rows are grouped by (submarket, site) so that only a submarket's own rows
+    count within it, which is what a per-submarket request would see.
+    """
+    rows = filter_contribution(contribution, level=3, start=start, end=end).filter(F.col("submarket").isNotNull())
+    totals = rows.groupBy("submarket", "site_id").agg(
+        F.avg("extra_failures").alias("avg_failures"),
+        F.sum("extra_failures").alias("total_failures"),
+        F.avg("idx_contr").alias("avg_contribution"),
+        F.sum("idx_contr").alias("total_contribution"),
+        F.count(F.lit(1)).alias("record_count"),
+        F.max("cluster").alias("cluster"),
+    )
+    ranked = clean_offender_measures(offenders_by_group(totals, ["submarket"], criteria, limit))
+    graded = with_severity(ranked, criteria, cuts, partition_by=["submarket"])
+    if district_map is not None:
+        graded = attach_district(graded, district_map)
+    else:
+        graded = graded.withColumn("district", F.lit(None).cast("string"))
+    return graded.select(
+        "submarket", "rank", "site_id", "avg_failures", "total_failures", "avg_contribution", "total_contribution",
+        "record_count", "cluster", "share_pct", "severity", "district",
+    )

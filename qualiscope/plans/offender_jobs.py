@@ -58,3 +58,18 @@ def national_offenders_recent(spark: SparkSession, root: str) -> DataFrame:
 def worst_by_avg_failures(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return off.worst_by_avg_failures(off.site_offenders(t.contribution))
+
+
+def submarket_offenders_all(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return off.submarket_offenders_all(t.contribution, t.district_map)
+
+
+def daily_offender_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill every day's national ranking into a snapshot table and read it back."""
+    from qualiscope.operators import snapshots
+    from qualiscope.session import new_output_path
+
+    path = new_output_path(spark, "offender_snapshots")
+    snapshots.backfill_snapshots(Tables(spark, root).contribution, path)
+    return snapshots.read_snapshots(spark, path)
