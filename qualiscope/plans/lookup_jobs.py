@@ -85,3 +85,8 @@ def dashboard_filters(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return filter_options(t.contribution, t.cluster_map, t.district_map, t.scorecard)
 
+
+
+def cluster_lookup_table(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster lookup built straight from the mapping table."""
+    return lk.cluster_lookup(Tables(spark, root).cluster_map)
