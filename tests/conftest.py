@@ -37,11 +37,17 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with every feed table of ``folder`` as a view."""
     con = duckdb.connect()
     for name in FEED_TABLES:
-        path = os.path.join(sf001, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_views(sf001)
     yield con
     con.close()
