@@ -9,14 +9,16 @@ grouped pass (a per-day window limit), instead of one job per day.
 Snapshots are appended to a table partitioned by ``as_of`` and ``run``.  A
 rerun of a day writes a newer run next to the old one and readers keep the
 newest run of each day, so replacing a day never deletes files.  A resumed
-backfill starts at the first day that has no snapshot yet.
+backfill starts at the first day not yet recorded as done.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,10 +76,17 @@ def offender_snapshots(
     return with_severity(ranked, "contribution", cuts, partition_by=["as_of"]).select(*SNAPSHOT_COLUMNS)
 
 
+# Days finished by earlier runs, one row per (as_of, run).  A day whose
+# snapshot is empty leaves no data partition behind, so completion is
+# recorded here rather than inferred from the data.  The leading underscore
+# keeps the folder out of the snapshot table's own scans.
+DONE_FOLDER = "_done_days"
+
+
 def _existing_days(spark: SparkSession, path: str) -> set[dt.date]:
     try:
-        done = spark.read.parquet(path).select("as_of").distinct().collect()
-    except Exception as err:  # a table that does not exist yet has no days
+        done = spark.read.parquet(os.path.join(path, DONE_FOLDER)).select("as_of").distinct().collect()
+    except AnalysisException as err:  # a table that does not exist yet has no days
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return set()
         raise
@@ -93,8 +102,10 @@ def backfill_snapshots(
 ) -> list[dt.date]:
     """Append the snapshots of every missing day (and of ``rerun`` days) to ``path``.
 
-    Days are written in order, ``chunk_days`` per job, so a stopped backfill
-    resumes at its first missing day.  Returns the days written.
+    Days are written in order, ``chunk_days`` per job, and each chunk is
+    recorded as done only after its snapshots are committed, so a stopped
+    backfill resumes at its first unfinished day and a chunk cut short is
+    simply written again under a newer run.  Returns the days written.
     """
     spark = contribution.sparkSession
     bounds = history_days(contribution).first()
@@ -102,8 +113,7 @@ def backfill_snapshots(
         return []
     all_days = [bounds._first + dt.timedelta(days=i) for i in range((bounds._last - bounds._first).days + 1)]
     done = _existing_days(spark, path)
-    missing = [d for d in all_days if d not in done]
-    todo = sorted(set(missing[: len(missing)] + list(rerun or [])))
+    todo = sorted({d for d in all_days if d not in done} | set(rerun or []))
     written = []
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i : i + chunk_days]
@@ -111,6 +121,8 @@ def backfill_snapshots(
         snaps = offender_snapshots(contribution, limit=limit, days=days).filter(F.col("as_of").isin(chunk))
         run = time.strftime("%Y%m%d%H%M%S") + f"{time.time_ns() % 1_000_000_000:09d}"
         snaps.withColumn("run", F.lit(run)).write.mode("append").partitionBy("as_of", "run").parquet(path)
+        marks = spark.createDataFrame([(d, run) for d in chunk], "as_of date, run string")
+        marks.coalesce(1).write.mode("append").parquet(os.path.join(path, DONE_FOLDER))
         written += chunk
     return written
 

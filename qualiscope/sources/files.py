@@ -44,11 +44,15 @@ def read_district_files(spark: SparkSession, folder: str) -> DataFrame:
     """All ``<submarket>.csv`` district files of a folder as (submarket, line, site_id, district).
 
     A line with one field has a null district; a line ``site,`` has ''.
-    Values are kept as written (trimming is the lookup's job).  Empty lines
-    keep their number but produce no row.
+    Fields follow CSV rules: a field quoted from its first character may hold
+    commas, while a quote after leading blanks is plain text.  Values are kept
+    as written (trimming is the lookup's job).  Lines end in LF, CRLF or CR;
+    empty lines keep their number but produce no row.
     """
     try:
-        raw = spark.read.option("wholetext", True).text(os.path.join(folder, "*.csv"))
+        # ``wholetext`` must go through text()'s own argument: its default
+        # would override an option set earlier on the reader.
+        raw = spark.read.text(os.path.join(folder, "*.csv"), wholetext=True)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], SCHEMAS["district_map"])
@@ -57,7 +61,7 @@ def read_district_files(spark: SparkSession, folder: str) -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     files = raw.select(F.regexp_replace(name, r"\.csv$", "").alias("submarket"), "value")
     lines = files.select(
-        "submarket", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)).alias("pos", "text")
+        "submarket", F.posexplode(F.split(F.regexp_replace("value", r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n", -1)).alias("pos", "text")
     ).filter(F.col("text") != "")
     parsed = lines.select(
         "submarket",

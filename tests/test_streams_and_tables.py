@@ -91,9 +91,11 @@ def test_snapshot_backfill_resumes_and_reruns(spark, sf001):
 
 def test_district_files_reader(spark):
     folder = scratch()
-    # Made-up district files: a one-field line, an empty district, a quoted note and a repeated site.
+    # Made-up district files: a one-field line, an empty district, a quoted note, a quote
+    # after a blank (plain text, so its comma splits the field) and a repeated site.
     with open(os.path.join(folder, "North Bay.csv"), "w", encoding="utf-8") as fh:
-        fh.write("00000001,Harbor\r\n00000002\r\n00000003,\r\n\r\n00000001, \"Old Town, east\" \r\n")
+        fh.write('00000001,Harbor\r\n00000002\r\n00000003,\r\n\r\n00000001,"Old Town, east"\r\n'
+                 '00000005, "Quoted, late"\n')
     with open(os.path.join(folder, "A+B.csv"), "w", encoding="utf-8") as fh:
         fh.write(" 00000009 ,Uptown")
     rows = {(r.submarket, r.line, r.site_id, r.district) for r in files.read_district_files(spark, folder).collect()}
@@ -101,7 +103,8 @@ def test_district_files_reader(spark):
         ("North Bay", 1, "00000001", "Harbor"),
         ("North Bay", 2, "00000002", None),
         ("North Bay", 3, "00000003", ""),
-        ("North Bay", 5, "00000001", ' "Old Town, east" '),
+        ("North Bay", 5, "00000001", "Old Town, east"),
+        ("North Bay", 6, "00000005", ' "Quoted'),
         ("A+B", 1, " 00000009 ", "Uptown"),
     }
     assert files.read_district_files(spark, os.path.join(folder, "missing")).count() == 0
@@ -138,6 +141,7 @@ def test_offender_csv_quotes_and_zeros(spark):
     lines = open(os.path.join(path, part[0]), encoding="utf-8").read().splitlines()
     assert lines[0].startswith("rank,site_id,district,metric,contribution")
     assert lines[1] == (
-        '1,00000001,"Old ""Town"", east",All,-0.0000,-0.0000,0,1,,S1,0,National,'
+        # -0.00004 rounds half up to 0, written without a sign.
+        '1,00000001,"Old ""Town"", east",All,0.0000,0.0000,0,1,,S1,0,National,'
         "2025-01-01T00:00:00,2025-01-01T23:59:59,Contribution (Worst First),North;South"
     )
