@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from qualiscope.catalog import SITE_CATALOG
 from qualiscope.functions.numeric import clean_nonnegative, clean_signed, round_half_up
 from qualiscope.functions.util import lookup_or_self
+from qualiscope.operators.aggregates import keyed_totals
 from qualiscope.operators.cells import dense_grid
 from qualiscope.operators.filters import filter_contribution, level_for
 
@@ -36,11 +37,11 @@ def site_daily(
     rows = filter_contribution(
         contribution, level=level, catalog=catalog, metric=metric, start=start, end=end, site=site
     )
-    daily = rows.groupBy("site_id", "metric", F.to_date("period_start").alias("day")).agg(
-        F.avg("extra_failures").alias("avg_failures"),
-        F.avg("idx_contr").alias("avg_contribution"),
-        F.max("cluster").alias("cluster"),
-        F.max("submarket").alias("submarket"),
+    daily = keyed_totals(
+        rows,
+        ["site_id", "metric", F.to_date("period_start").alias("day")],
+        [("avg_failures", "avg", "extra_failures"), ("avg_contribution", "avg", "idx_contr")],
+        ["cluster", "submarket"],
     )
     return daily.select(
         "site_id", "metric", "day",

@@ -84,9 +84,24 @@ def sites_in_districts(
     chosen = [d.strip() for d in (districts or []) if d is not None]
     if not submarket or not chosen:
         return contribution.limit(0) if strict else contribution
+    spark = contribution.sparkSession
+    choice = spark.createDataFrame([(submarket, d) for d in dict.fromkeys(chosen)], "submarket string, district string")
+    return sites_in_district_choice(contribution, district_map, choice, strict)
+
+
+def sites_in_district_choice(
+    contribution: DataFrame, district_map: DataFrame, choice: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Rows of sites whose district is chosen in ``choice`` (submarket, district).
+
+    The same filter with the choice given as a DataFrame, so a choice derived
+    from data never passes through the driver.  Sites are matched within the
+    chosen submarkets' district files; an empty match keeps every row unless
+    ``strict``.
+    """
     sites = (
         district_lookup(district_map)
-        .filter((F.col("submarket") == submarket) & F.col("district").isin(chosen))
+        .join(choice.select("submarket", strip_space("district").alias("district")).distinct(), ["submarket", "district"])
         .select("site_id")
         .distinct()
         .withColumn("_chosen", F.lit(True))

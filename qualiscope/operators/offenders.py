@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from qualiscope.catalog import SEVERITY_CUTS, SITE_CATALOG
 from qualiscope.functions.numeric import clean_nonnegative, clean_signed, round_half_up
 from qualiscope.functions.util import lookup_or_self
+from qualiscope.operators.aggregates import keyed_totals
 from qualiscope.operators.filters import filter_contribution, level_for, resolve_metric
 from qualiscope.operators.lookups import attach_district, sites_in_districts
 
@@ -39,6 +40,20 @@ def offender_order(criteria: str, keys=("site_id",)) -> list[Column]:
     return [first] + [F.col(k).asc() for k in keys]
 
 
+# Per-site measures of the offender ranking: (output, aggregate, input column).
+SITE_MEASURES = [
+    ("avg_failures", "avg", "extra_failures"),
+    ("total_failures", "sum", "extra_failures"),
+    ("avg_contribution", "avg", "idx_contr"),
+    ("total_contribution", "sum", "idx_contr"),
+    ("record_count", "rows", None),
+    ("avg_actual", "avg", "actual"),
+    ("avg_target", "avg", "target"),
+    ("earliest_period", "min", "period_start"),
+    ("latest_period", "max", "period_end"),
+]
+
+
 def site_totals(
     contribution: DataFrame,
     *,
@@ -70,22 +85,8 @@ def site_totals(
     if districts and district_map is not None:
         rows = sites_in_districts(rows, district_map, submarket, districts)
     keys = ["site_id", "metric"] if by_metric else ["site_id"]
-    aggs = [
-        F.avg("extra_failures").alias("avg_failures"),
-        F.sum("extra_failures").alias("total_failures"),
-        F.avg("idx_contr").alias("avg_contribution"),
-        F.sum("idx_contr").alias("total_contribution"),
-        F.count(F.lit(1)).alias("record_count"),
-        F.max("cluster").alias("cluster"),
-        F.max("submarket").alias("submarket"),
-        F.avg("actual").alias("avg_actual"),
-        F.avg("target").alias("avg_target"),
-        F.min("period_start").alias("earliest_period"),
-        F.max("period_end").alias("latest_period"),
-    ]
-    if with_vendor:
-        aggs.append(F.max("vendor").alias("vendor"))
-    out = rows.groupBy(*keys).agg(*aggs)
+    labels = ["cluster", "submarket"] + (["vendor"] if with_vendor else [])
+    out = keyed_totals(rows, keys, SITE_MEASURES, labels)
     if level is not None:
         out = out.withColumn("focus_level", F.lit(level))
     return out
@@ -267,14 +268,7 @@ def submarket_offenders_all(
     count within it, which is what a per-submarket request would see.
     """
     rows = filter_contribution(contribution, level=3, start=start, end=end).filter(F.col("submarket").isNotNull())
-    totals = rows.groupBy("submarket", "site_id").agg(
-        F.avg("extra_failures").alias("avg_failures"),
-        F.sum("extra_failures").alias("total_failures"),
-        F.avg("idx_contr").alias("avg_contribution"),
-        F.sum("idx_contr").alias("total_contribution"),
-        F.count(F.lit(1)).alias("record_count"),
-        F.max("cluster").alias("cluster"),
-    )
+    totals = keyed_totals(rows, ["submarket", "site_id"], SITE_MEASURES[:5], ["cluster"])
     ranked = clean_offender_measures(offenders_by_group(totals, ["submarket"], criteria, limit))
     graded = with_severity(ranked, criteria, cuts, partition_by=["submarket"])
     if district_map is not None:

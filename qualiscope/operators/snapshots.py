@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualiscope.catalog import LEVEL_NATIONAL, SEVERITY_CUTS, SITE_CATALOG
-from qualiscope.functions.periods import at_level
+from qualiscope.functions.periods import at_level, day_last_second, day_start
 from qualiscope.operators.offenders import clean_offender_measures, offenders_by_group, with_severity
 
 SNAPSHOT_COLUMNS = [
@@ -118,7 +118,14 @@ def backfill_snapshots(
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i : i + chunk_days]
         days = spark.createDataFrame([(bounds._first, bounds._last)], "_first date, _last date")
-        snaps = offender_snapshots(contribution, limit=limit, days=days).filter(F.col("as_of").isin(chunk))
+        # A row counts for day D only if it starts on or after D - 2 and ends by
+        # D 23:59:59, so these two bounds (pushed into the scan) keep exactly
+        # the rows any day of the chunk can use.
+        scoped = contribution.filter(
+            (F.col("period_start") >= day_start(chunk[0] - dt.timedelta(days=2)))
+            & (F.col("period_end") <= day_last_second(chunk[-1]))
+        )
+        snaps = offender_snapshots(scoped, limit=limit, days=days).filter(F.col("as_of").isin(chunk))
         run = time.strftime("%Y%m%d%H%M%S") + f"{time.time_ns() % 1_000_000_000:09d}"
         snaps.withColumn("run", F.lit(run)).write.mode("append").partitionBy("as_of", "run").parquet(path)
         marks = spark.createDataFrame([(d, run) for d in chunk], "as_of date, run string")

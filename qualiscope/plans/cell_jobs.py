@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qualiscope.operators import cells as c
 from qualiscope.plans.report import report_sections
-from qualiscope.session import new_output_path
-from qualiscope.sources.sinks import write_table
+from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
 
 
@@ -19,9 +18,7 @@ def base(spark: SparkSession, root: str, bands=None, sectors=None, **scope) -> D
 
 def cell_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPI table, written under the shared work folder and read back."""
-    kpis = c.cell_kpis(Tables(spark, root).cell_counters)
-    path = write_table(kpis, new_output_path(spark, "cell_kpis"))
-    return spark.read.parquet(path)
+    return stored_copy(c.cell_kpis(Tables(spark, root).cell_counters), "cell_kpis")
 
 
 def dual_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +91,7 @@ def throughput_report(cells_all: DataFrame, bands=None, sectors=None, top: int =
 
 
 def cell_throughput_report(spark: SparkSession, root: str) -> DataFrame:
-    return throughput_report(base(spark, root))
+    return throughput_report(stored_copy(base(spark, root), "cell_base"))
 
 
 def node_report(cells_all: DataFrame, node: str | None = None, bands=None, sectors=None) -> DataFrame:
@@ -111,4 +108,4 @@ def node_report(cells_all: DataFrame, node: str | None = None, bands=None, secto
 
 
 def node_detail_report(spark: SparkSession, root: str) -> DataFrame:
-    return node_report(base(spark, root))
+    return node_report(stored_copy(base(spark, root), "cell_base"))

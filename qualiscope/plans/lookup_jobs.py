@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from qualiscope.catalog import SCORECARD_CATALOG, SITE_CATALOG
 from qualiscope.operators import lookups as lk
 from qualiscope.plans.report import report_sections
+from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
 
 
@@ -43,19 +44,17 @@ def site_districts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sites_in_districts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the chosen districts of the largest district file's submarket.
+    """Rows of every district of the largest district file's submarket.
 
     The choice is every district of that file, so the result is the
-    submarket's mapped sites' rows (the whole feed if none match).
+    submarket's mapped sites' rows (the whole feed if none match).  The
+    choice is built as a DataFrame and never collected.
     """
     t = Tables(spark, root)
     lookup = lk.district_lookup(t.district_map)
-    biggest = lookup.groupBy("submarket").count().orderBy(F.desc("count"), "submarket").limit(1)
-    row = biggest.first()
-    if row is None:
-        return t.contribution
-    districts = [r.district for r in lookup.filter(F.col("submarket") == row.submarket).select("district").distinct().collect()]
-    return lk.sites_in_districts(t.contribution, t.district_map, row.submarket, districts)
+    biggest = lookup.groupBy("submarket").count().orderBy(F.desc("count"), "submarket").limit(1).select("submarket")
+    choice = lookup.join(biggest, ["submarket"]).select("submarket", "district").distinct()
+    return lk.sites_in_district_choice(t.contribution, t.district_map, choice)
 
 
 def catalog_table(spark: SparkSession) -> DataFrame:
@@ -65,15 +64,20 @@ def catalog_table(spark: SparkSession) -> DataFrame:
 
 
 def filter_options(contribution: DataFrame, cluster_map: DataFrame, district_map: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Every filter choice the dashboards offer, as one sectioned result."""
+    """Every filter choice the dashboards offer, as one sectioned result.
+
+    The options only depend on the distinct submarket and cluster values of
+    the feed, so those pairs are taken from the feed once and stored.
+    """
     spark = contribution.sparkSession
+    observed = stored_copy(contribution.select("submarket", "cluster").distinct(), "observed_dimensions")
     markets = scorecard.select("market").filter(F.col("market").isNotNull()).distinct()
     return report_sections(
         {
-            "dimension_values": lk.dimension_values(contribution),
+            "dimension_values": lk.dimension_values(observed),
             "cluster_map": lk.cluster_map_summary(cluster_map),
-            "cluster_options": lk.cluster_options(contribution, cluster_map),
-            "unmapped_submarkets": lk.unmapped_submarkets(contribution, cluster_map),
+            "cluster_options": lk.cluster_options(observed, cluster_map),
+            "unmapped_submarkets": lk.unmapped_submarkets(observed, cluster_map),
             "districts": lk.district_list(district_map),
             "scorecard_markets": markets,
             "metric_catalogs": catalog_table(spark),

@@ -24,6 +24,26 @@ def site_offenders(spark: SparkSession, root: str) -> DataFrame:
     return off.site_offenders(t.contribution, t.district_map)
 
 
+def site_offenders_by_failures(spark: SparkSession, root: str) -> DataFrame:
+    """The offender ranking ordered by total failures, the dashboard's second sort."""
+    t = Tables(spark, root)
+    return off.site_offenders(t.contribution, t.district_map, criteria="failures")
+
+
+def offender_json_records(spark: SparkSession, root: str) -> DataFrame:
+    """The offender ranking as JSON records, the form the dashboards' API returns.
+
+    The ranking is written as JSON Lines (ISO timestamps, null fields kept)
+    under the shared work folder; the result is the written lines.
+    """
+    from qualiscope.session import new_output_path
+    from qualiscope.sources.sinks import write_json_records
+
+    t = Tables(spark, root)
+    path = write_json_records(off.site_offenders(t.contribution, t.district_map), new_output_path(spark, "offenders_json"))
+    return spark.read.text(path).withColumnRenamed("value", "record")
+
+
 def site_metric_offenders(spark: SparkSession, root: str, metric: str = DEFAULT_METRIC) -> DataFrame:
     t = Tables(spark, root)
     return off.site_offenders(t.contribution, t.district_map, metric=metric)

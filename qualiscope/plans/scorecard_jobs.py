@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from qualiscope.operators import scorecard as sc
-from qualiscope.session import new_output_path
-from qualiscope.sources.sinks import write_table
+from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
 
 AS_OF = dt.date(2025, 4, 1)
@@ -50,9 +49,7 @@ def named_metric_facts(spark: SparkSession, root: str) -> DataFrame:
 def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Roll the metric vault up into the daily market scorecard and write it as a table."""
     t = Tables(spark, root)
-    rolled = sc.metric_rollup(t.metric_facts, t.metric_dim, AS_OF)
-    path = write_table(rolled, new_output_path(spark, "scorecard"))
-    return spark.read.parquet(path)
+    return stored_copy(sc.metric_rollup(t.metric_facts, t.metric_dim, AS_OF), "scorecard")
 
 
 def vault_market_ranking(spark: SparkSession, root: str) -> DataFrame:

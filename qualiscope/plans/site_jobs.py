@@ -13,7 +13,7 @@ from qualiscope.operators import reports as rp
 from qualiscope.operators import summaries as sm
 from qualiscope.plans.report import report_sections
 from qualiscope.session import new_output_path
-from qualiscope.sources.sinks import write_csv_report, write_table
+from qualiscope.sources.sinks import stored_copy, write_csv_report
 from qualiscope.sources.tables import Tables
 
 AS_OF = dt.date(2025, 4, 1)
@@ -44,8 +44,12 @@ def site_top_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_report(contribution: DataFrame, site: str | None = None, start=None, end=None, active=None) -> DataFrame:
-    """The whole drill-down of one site (or every site) as one sectioned result."""
-    daily = dd.site_daily(contribution, site=site, start=start, end=end)
+    """The whole drill-down of one site (or every site) as one sectioned result.
+
+    The daily history is computed from the feed once and stored; every
+    section reads the stored copy.
+    """
+    daily = stored_copy(dd.site_daily(contribution, site=site, start=start, end=end), "site_daily")
     grid = dd.site_failure_grid(daily)
     return report_sections(
         {
@@ -104,8 +108,7 @@ def top_contribution_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def contribution_clean(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned feed as a table under the shared work folder and read it back."""
-    clean = sm.contribution_clean(Tables(spark, root).contribution)
-    return spark.read.parquet(write_table(clean, new_output_path(spark, "contribution_clean")))
+    return stored_copy(sm.contribution_clean(Tables(spark, root).contribution), "contribution_clean")
 
 
 def offender_report_labels(spark: SparkSession, root: str) -> DataFrame:

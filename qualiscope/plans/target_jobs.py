@@ -10,6 +10,7 @@ from qualiscope.operators import markets as mk
 from qualiscope.operators import offenders as off
 from qualiscope.operators import targets as tg
 from qualiscope.plans.report import report_sections
+from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
 
 AS_OF = dt.date(2025, 4, 1)
@@ -59,10 +60,15 @@ def market_page(
     weeks: int = 12,
     as_of=AS_OF,
 ) -> DataFrame:
-    """The market page of a submarket (every submarket when none is named)."""
-    weekly = tg.weekly_targets(targets, submarket, weeks=weeks, as_of=as_of)
+    """The market page of a submarket (every submarket when none is named).
+
+    The weekly targets and the offender list are computed once and stored;
+    the sections read the stored copies.
+    """
+    weekly = stored_copy(tg.weekly_targets(targets, submarket, weeks=weeks, as_of=as_of), "weekly_targets")
     overall = tg.overall_targets(weekly)
-    trend = mk.market_actual_trend(off.site_offenders(contribution, district_map, submarket=submarket))
+    offenders = stored_copy(off.site_offenders(contribution, district_map, submarket=submarket), "offenders")
+    trend = mk.market_actual_trend(offenders)
     return report_sections(
         {
             "weekly_targets": weekly,

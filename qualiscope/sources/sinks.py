@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# ISO 8601 local date-time with microseconds, so written timestamps read back exactly.
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     writer = df.write.mode("errorifexists")
@@ -39,6 +42,27 @@ def write_csv_report(df: DataFrame, path: str) -> str:
 
 
 def write_json_records(df: DataFrame, path: str) -> str:
-    """JSON Lines with ISO timestamps, null fields kept."""
-    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+    """JSON Lines with ISO timestamps to the microsecond, null fields kept."""
+    (
+        df.write.mode("errorifexists")
+        .option("ignoreNullFields", False)
+        .option("timestampNTZFormat", ISO_MICROS)
+        .option("timestampFormat", ISO_MICROS)
+        .json(path)
+    )
     return path
+
+
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared work folder and read it back.
+
+    Used where several results derive from one intermediate: each result
+    then scans the stored copy instead of recomputing the intermediate from
+    the raw feed (differently pruned branches of one plan cannot share their
+    shuffles).  It also cuts the lineage, so a lost executor never forces a
+    rerun from the raw feed.
+    """
+    from qualiscope.session import new_output_path
+
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, new_output_path(spark, name)))

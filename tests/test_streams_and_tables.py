@@ -145,3 +145,34 @@ def test_offender_csv_quotes_and_zeros(spark):
         '1,00000001,"Old ""Town"", east",All,0.0000,0.0000,0,1,,S1,0,National,'
         "2025-01-01T00:00:00,2025-01-01T23:59:59,Contribution (Worst First),North;South"
     )
+
+
+def test_json_records_round_trip(spark, sf001):
+    from qualiscope.operators import offenders
+    from qualiscope.sources.sinks import write_json_records
+
+    source = spark.read.schema(SCHEMAS["contribution"]).parquet(os.path.join(sf001, "contribution.parquet"))
+    ranked = offenders.site_offenders(source)
+    path = write_json_records(ranked, os.path.join(scratch(), "records"))
+    lines = spark.read.text(path)
+    assert lines.count() == ranked.count()
+    assert lines.filter(F.col("value").contains('"district":null')).count() == ranked.count()
+    back = spark.read.schema(ranked.schema).json(path)
+    assert back.exceptAll(ranked).count() == 0 and ranked.exceptAll(back).count() == 0
+
+
+def test_json_records_keep_fractions_and_nulls(spark):
+    # Made-up rows: a timestamp with microseconds, one on the second, and a null.
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1, 23, 59, 59, 123456), None), (2, dt.datetime(2025, 1, 2), 1.5)],
+        "rank int, ts timestamp_ntz, x double",
+    )
+    path = write_json_records_to(df)
+    text = sorted(r.value for r in spark.read.text(path).collect())
+    assert text == ['{"rank":1,"ts":"2025-01-01T23:59:59.123456","x":null}', '{"rank":2,"ts":"2025-01-02T00:00:00.000000","x":1.5}']
+
+
+def write_json_records_to(df):
+    from qualiscope.sources.sinks import write_json_records
+
+    return write_json_records(df, os.path.join(scratch(), "records"))
