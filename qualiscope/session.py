@@ -22,9 +22,41 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.ui.enabled": "false",
+    # Streaming state (the per-key counter sums) lives in RocksDB on local
+    # disk with changelog checkpoints, not in executor heap, so it can hold
+    # every cell-day ever seen.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
+def cluster_conf(executor_cores_total: int) -> dict[str, str]:
+    """Settings for a large cluster reading tens of terabytes.
+
+    * Scan tasks of 512 MB keep the task count of a 100 TB scan near 200k.
+    * Shuffles start from many partitions (4 per core, between 2000 and
+      20000) that adaptive execution coalesces toward 256 MB each, so a large
+      aggregate never runs with too few, oversized partitions, and a small
+      one is merged back to a few tasks.  The cap bounds the shuffle
+      bookkeeping (map tasks x partitions); the jobs shuffle pre-aggregated
+      rows, far less than their input.
+    * Joins broadcast a side only when its measured size is under 64 MB;
+      anything larger stays a shuffle join, with skewed partitions split.
+    """
+    initial = min(20000, max(2000, 4 * int(executor_cores_total)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "qualiscope", conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
