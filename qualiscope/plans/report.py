@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def report_sections(parts: dict[str, DataFrame]) -> DataFrame:
@@ -25,6 +26,6 @@ def report_sections(parts: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def section(report: DataFrame, name: str, schema: str) -> DataFrame:
-    """Read one part back out of a report with its schema (DDL string)."""
+def section(report: DataFrame, name: str, schema: str | StructType) -> DataFrame:
+    """Read one part back out of a report with its schema (a DDL string or a StructType)."""
     return report.filter(F.col("section") == name).select(F.from_json("row", schema).alias("r")).select("r.*")
