@@ -26,5 +26,5 @@ def lookup_or_self(mapping: dict[str, str], c) -> Column:
 
 
 def strip_space(c) -> Column:
-    """Remove all surrounding white space (not only blanks)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove all surrounding white space, Unicode spaces included (not only blanks)."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")

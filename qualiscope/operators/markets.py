@@ -32,20 +32,34 @@ def _active(trend: DataFrame, active: list[str] | None) -> DataFrame:
 
 
 def market_actual_stats(trend: DataFrame, active: list[str] | None = None) -> DataFrame:
+    """Mean score, latest score, number of active labels and of active points.
+
+    Without ``active`` the labels present in the trend are the active ones.
+    """
     points = _active(trend, active)
+    labels = F.countDistinct("metric") if active is None else F.lit(len(set(active))).cast("long")
     return points.agg(
         round_half_up(F.avg("value"), 2).alias("avg_score"),
         round_half_up(
             # Latest day first, then the smallest label.
             F.min_by("value", F.struct(F.negative(F.unix_date("day")), F.col("metric"))), 2
         ).alias("latest_score"),
-        F.countDistinct("metric").alias("metric_count"),
+        labels.alias("metric_count"),
         F.count(F.lit(1)).alias("point_count"),
     )
 
 
 def market_actual_grid(trend: DataFrame, active: list[str] | None = None) -> DataFrame:
-    """Label x day grid of the trend, null where a point is missing or zero."""
+    """Label x day grid of the trend, null where a point is missing or zero.
+
+    The label axis is the active labels (all present ones by default); the
+    day axis is the days observed among active points.
+    """
     points = _active(trend, active)
-    grid = dense_grid(points, [], "metric", "day", {"value": F.max("value")})
+    if active is None:
+        grid = dense_grid(points, [], "metric", "day", {"value": F.max("value")})
+    else:
+        labels = trend.sparkSession.createDataFrame([(m,) for m in dict.fromkeys(active)], "metric string")
+        values = points.groupBy("metric", "day").agg(F.max("value").alias("value"))
+        grid = labels.crossJoin(points.select("day").distinct()).join(values, ["metric", "day"], "left")
     return grid.select("metric", "day", F.nullif(F.col("value"), F.lit(0.0)).alias("value"))

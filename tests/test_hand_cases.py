@@ -176,3 +176,31 @@ def test_report_labels(spark):
     contr = spark.createDataFrame([(v,) for v in (0.01234, -12.345, -2500.0, 0.0, NAN)], "x double")
     got = [r[0] for r in contr.select(labels.contribution_label("x")).collect()]
     assert got == ["0.0123", "-12.35", "-2.5K", "0.00", "0"]
+
+
+def test_trim_removes_unicode_spaces(spark):
+    from qualiscope.functions.util import strip_space
+
+    # Made-up values with a no-break space, an ideographic space, tabs and inner blanks.
+    df = spark.createDataFrame([("\u00a0 North\u3000Bay \t",), ("\u3000",), (None,)], "v string")
+    assert [r[0] for r in df.select(strip_space("v")).collect()] == ["North\u3000Bay", "", None]
+
+
+def test_market_trend_views_with_active_labels(spark):
+    from qualiscope.operators import markets
+
+    # Made-up trend points: two labels over two days, one zero value.
+    trend = spark.createDataFrame(
+        [(dt.date(2025, 3, 1), "V-CDR", 90.0, 2), (dt.date(2025, 3, 2), "V-CDR", 0.0, 1), (dt.date(2025, 3, 2), "NS/ESO", 80.0, 1)],
+        "day date, metric string, value double, count bigint",
+    )
+    active = ["V-CDR", "D-ACC"]
+    grid = {(r.metric, r.day): r.value for r in markets.market_actual_grid(trend, active).collect()}
+    assert grid == {
+        ("V-CDR", dt.date(2025, 3, 1)): 90.0, ("V-CDR", dt.date(2025, 3, 2)): None,
+        ("D-ACC", dt.date(2025, 3, 1)): None, ("D-ACC", dt.date(2025, 3, 2)): None,
+    }
+    stats = markets.market_actual_stats(trend, active).first()
+    assert (stats.avg_score, stats.latest_score, stats.metric_count, stats.point_count) == (45.0, 0.0, 2, 2)
+    default = markets.market_actual_stats(trend).first()
+    assert (default.avg_score, default.latest_score, default.metric_count, default.point_count) == (56.67, 80.0, 2, 3)
