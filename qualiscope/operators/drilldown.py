@@ -26,29 +26,34 @@ def site_daily(
     metric: str | None = None,
     submarket: str | None = None,
     catalog: dict[str, str] | None = None,
+    level_aware: bool = True,
 ) -> DataFrame:
     """Average failures and contribution per site, metric and calendar day.
 
     ``submarket`` only picks the level (3 with one, else 0); it does not
-    filter rows.
+    filter rows.  With ``level_aware=False`` rows of every focus level count
+    together, no level column is added and the greatest vendor is kept, as
+    in the older dashboard.
     """
     catalog = SITE_CATALOG if catalog is None else catalog
-    level = level_for(submarket)
+    level = level_for(submarket) if level_aware else None
     rows = filter_contribution(
         contribution, level=level, catalog=catalog, metric=metric, start=start, end=end, site=site
     )
+    labels = ["cluster", "submarket"] + ([] if level_aware else ["vendor"])
     daily = keyed_totals(
         rows,
         ["site_id", "metric", F.to_date("period_start").alias("day")],
         [("avg_failures", "avg", "extra_failures"), ("avg_contribution", "avg", "idx_contr")],
-        ["cluster", "submarket"],
+        labels,
     )
+    level_column = [F.lit(level).alias("focus_level")] if level_aware else ["vendor"]
     return daily.select(
         "site_id", "metric", "day",
         clean_nonnegative("avg_failures").alias("avg_failures"),
         clean_signed("avg_contribution").alias("avg_contribution"),
         "cluster", "submarket",
-        F.lit(level).alias("focus_level"),
+        *level_column,
         lookup_or_self(catalog, "metric").alias("metric_label"),
     )
 

@@ -23,6 +23,11 @@ def site_daily(spark: SparkSession, root: str) -> DataFrame:
     return dd.site_daily(Tables(spark, root).contribution)
 
 
+def site_daily_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The older site history: every focus level together, with the greatest vendor."""
+    return dd.site_daily(Tables(spark, root).contribution, level_aware=False)
+
+
 def site_series_stats(spark: SparkSession, root: str) -> DataFrame:
     return dd.site_series_stats(dd.site_daily(Tables(spark, root).contribution))
 
@@ -94,6 +99,11 @@ def failure_summary(spark: SparkSession, root: str) -> DataFrame:
     return sm.failure_summary(Tables(spark, root).contribution, AS_OF)
 
 
+def failure_summary_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The older failure summary: the same three days and buckets over every focus level."""
+    return sm.failure_summary(Tables(spark, root).contribution, AS_OF, level=None)
+
+
 def failure_summary_approx(spark: SparkSession, root: str) -> DataFrame:
     return sm.failure_summary_approx(Tables(spark, root).contribution)
 
