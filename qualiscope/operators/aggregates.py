@@ -22,9 +22,13 @@ def keyed_totals(
     keys: list,
     measures: list[tuple[str, str, str | None]],
     labels: list[str] = (),
+    smallest_labels: list[str] = (),
 ) -> DataFrame:
     """Aggregate ``measures`` per ``keys`` and take the greatest of each label.
 
+    ``smallest_labels`` are carried the same way but keep their smallest
+    value (e.g. the first cell name of a group).
+
     ``measures`` are ``(output, kind, column)`` with kind one of sum, avg,
     count (non-null values), min, max or rows (row count, column ignored).
     Results equal a one-step ``groupBy(keys).agg(...)`` with ``max(label)``
@@ -56,7 +60,11 @@ def keyed_totals(
         else:
             partial.append(F.max(column).alias(s))
             final.append(F.max(s).alias(out))
-    by_label = rows.groupBy(*keys, *labels).agg(*partial)
+    by_label = rows.groupBy(*keys, *labels, *smallest_labels).agg(*partial)
     # The first aggregate's output starts with the keys, in order.
     key_names = by_label.columns[: len(keys)]
-    return by_label.groupBy(*key_names).agg(*final, *[F.max(label).alias(label) for label in labels])
+    return by_label.groupBy(*key_names).agg(
+        *final,
+        *[F.max(label).alias(label) for label in labels],
+        *[F.min(label).alias(label) for label in smallest_labels],
+    )

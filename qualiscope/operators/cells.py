@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from qualiscope.functions import radio
 from qualiscope.functions.numeric import ratio_or_zero, round_half_up
 from qualiscope.functions.periods import day_start
+from qualiscope.operators.aggregates import keyed_totals
 from qualiscope.sources.tables import COUNTER_PAIRS, DUAL_PAIRS
 
 KEYS = ["ts", "node", "cell"]
@@ -25,6 +26,19 @@ THROUGHPUT_COLUMNS = [f"{p}_mbps" for p in COUNTER_PAIRS + DUAL_PAIRS]
 KPI_COLUMNS = ["dl_gb", "ul_gb"] + [f"{p}_mbps" for p in COUNTER_PAIRS]
 
 
+def join_on_groups(members: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of members to a small set of kept groups, on null-safe key equality.
+
+    ``kept`` is a top-k result, so it is broadcast.  Null-safe equality
+    keeps the optimizer from adding not-null filters to the members' side,
+    so that side stays identical to the subtree the group statistics were
+    computed from and its shuffle is reused instead of recomputed.
+    """
+    small = F.broadcast(kept.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in kept.columns if c not in keys]))
+    cond = [members[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
+    return members.join(small, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+
+
 def scope_cells(counters: DataFrame, start=None, end=None, pattern: str = "%", node: str | None = None) -> DataFrame:
     """Whole-day ts range (both ends at 00:00:00), SQL LIKE on cell, optional node."""
     cond = F.lit(True)
@@ -180,16 +194,22 @@ def dormant_cells(cells: DataFrame, max_zero_days: int = 5) -> DataFrame:
 
 
 def slowest_cells(cells: DataFrame, top: int = 10, max_zero_days: int = 5) -> DataFrame:
-    """Lowest mean DL bearer throughput per (cell, node, band), dormant cells left out."""
+    """Lowest mean DL bearer throughput per (cell, node, band), dormant cells left out.
+
+    Zero-throughput days are counted in the same aggregate and summed per
+    cell name over its few (node, band) groups, so the cell base is read
+    once.
+    """
     groups = cells.groupBy("cell", "node", "band").agg(
         F.avg("dl_bearer_mbps").alias("avg_dl_drb"),
         F.avg("ul_bearer_mbps").alias("avg_ul_drb"),
         F.avg("dl_cell_mbps").alias("avg_dl_cell"),
         F.count(F.lit(1)).alias("days_monitored"),
+        F.count_if(F.col("dl_bearer_mbps") == 0).alias("_zero"),
     )
-    dormant = dormant_cells(cells, max_zero_days).filter("kept").select("cell", "zero_days")
+    counted = groups.withColumn("zero_days", F.sum("_zero").over(Window.partitionBy("cell")))
     order = [F.col("avg_dl_drb").asc_nulls_last(), F.col("cell"), F.col("node"), F.col("band")]
-    top_rows = groups.join(dormant, ["cell"], "inner").orderBy(*order).limit(int(top))
+    top_rows = counted.filter(F.col("zero_days") < max_zero_days).orderBy(*order).limit(int(top))
     return top_rows.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "cell", "node", "band", "avg_dl_drb", "avg_ul_drb", "avg_dl_cell", "days_monitored", "zero_days"
     )
@@ -201,10 +221,11 @@ def band_imbalance(cells: DataFrame, top: int = 10) -> DataFrame:
     Band volumes are summed per (node, face, sector, band) first, so the
     per-sector statistics run over a handful of rows per group.
     """
-    per_band = (
-        cells.filter(F.col("face").isNotNull() & F.col("sector").isNotNull())
-        .groupBy("node", "face", "sector", "band")
-        .agg(F.sum(F.col("dl_gb") + F.col("ul_gb")).alias("volume"), F.min("cell").alias("cell"))
+    scoped = cells.filter(F.col("face").isNotNull() & F.col("sector").isNotNull()).withColumn(
+        "_vol", F.col("dl_gb") + F.col("ul_gb")
+    )
+    per_band = keyed_totals(
+        scoped, ["node", "face", "sector", "band"], [("volume", "sum", "_vol")], smallest_labels=["cell"]
     )
     g = ["node", "face", "sector"]
     groups = (
@@ -230,7 +251,7 @@ def band_imbalance(cells: DataFrame, top: int = 10) -> DataFrame:
         F.col("_min.band").alias("min_vol_band"), F.col("_min.cell").alias("min_vol_cell"),
     )
     # At most ``top`` groups survive, so the kept side has a fixed size bound.
-    return per_band.join(F.broadcast(kept), g, "inner").select(
+    return join_on_groups(per_band, kept, g).select(
         "rank", "node", "face", "sector", "band", "cell", "volume", "band_count", "max_vol", "min_vol", "avg_vol",
         "delta", "max_vol_band", "max_vol_cell", "min_vol_band", "min_vol_cell",
     )
@@ -257,7 +278,7 @@ def _load_balance(members: DataFrame, group: list[str], count_name: str, top: in
     order = [F.col("delta").desc_nulls_last(), *[F.col(c) for c in group]]
     kept = stats.orderBy(*order).limit(int(top)).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     # ``kept`` holds at most ``top`` rows, a fixed bound, so it is broadcast.
-    joined = members.join(F.broadcast(kept), group, "inner")
+    joined = join_on_groups(members, kept, group)
     return joined.withColumns(
         {
             "percent_of_total": F.when(F.col("total_vol") <= 0, F.lit(0.0)).otherwise(

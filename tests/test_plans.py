@@ -74,3 +74,17 @@ def test_top_k_has_no_global_sort(spark, smallest):
         plan = plan_text(job(spark, smallest))
         assert "TakeOrderedAndProject" in plan, job.__name__
         assert "rangepartitioning" not in plan, job.__name__
+
+
+def final_plan(df) -> str:
+    """The adaptive plan as it ran, after exchange reuse was decided."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("job", [cell_jobs.band_imbalance, cell_jobs.slowest_cells], ids=lambda f: f.__name__)
+def test_cell_counters_are_read_once(spark, smallest, job):
+    plan = final_plan(job(spark, smallest))
+    scans = [line for line in plan.splitlines() if "Scan parquet" in line and "cell_counters" in line]
+    assert len(scans) == 1, plan
