@@ -156,13 +156,14 @@ def select_bands(cells: DataFrame, bands: list[str] | None = None, sectors: list
 
 
 def radio_facets(cells: DataFrame) -> DataFrame:
-    """Sorted distinct bands and non-null sectors, offered as filter choices."""
-    bands = cells.select("band").distinct().agg(F.sort_array(F.collect_list("band")).alias("bands"))
-    sectors = (
-        cells.select("sector").filter(F.col("sector").isNotNull()).distinct()
-        .agg(F.sort_array(F.collect_list("sector")).alias("sectors"))
+    """Sorted distinct bands and non-null sectors, offered as filter choices.
+
+    One pass: each task keeps the small sets of values it has seen.
+    """
+    return cells.agg(
+        F.sort_array(F.collect_set("band")).alias("bands"),
+        F.sort_array(F.collect_set("sector")).alias("sectors"),
     )
-    return bands.crossJoin(sectors)
 
 
 def throughput_summary(cells: DataFrame) -> DataFrame:
@@ -343,7 +344,9 @@ def dense_grid(values: DataFrame, group: list[str], axis_a: str, axis_b: str, me
 
     Axes are deduplicated per group before they are paired, so the pairing
     is an equi-join on the group key whose output is exactly the grid.
-    Missing cells are left null for the caller to fill.
+    Missing cells are left null for the caller to fill.  ``values`` is read
+    three times (cells and both axes), so callers pass a stored or cheap
+    input rather than one computed from a raw feed.
     """
     cells = values.groupBy(*group, axis_a, axis_b).agg(*[m.alias(k) for k, m in measures.items()])
     a = values.select(*group, axis_a).distinct()

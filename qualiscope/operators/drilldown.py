@@ -63,20 +63,24 @@ def _active(df: DataFrame, active: list[str] | None, column: str = "metric_label
 
 
 def site_series_stats(daily: DataFrame, active: list[str] | None = None) -> DataFrame:
-    """Mean and peak failures, points and metrics per site over the active labels."""
-    sites = daily.select("site_id").distinct()
-    stats = _active(daily, active).groupBy("site_id").agg(
-        F.avg("avg_failures").alias("avg_failures"),
-        F.max("avg_failures").alias("peak_failures"),
-        F.count(F.lit(1)).alias("point_count"),
-        F.countDistinct("metric_label").alias("metric_count"),
+    """Mean and peak failures, points and metrics per site over the active labels.
+
+    One aggregate per site; a site whose rows are all inactive gets zeros.
+    """
+    on = F.lit(True) if active is None else F.col("metric_label").isin(list(active))
+    failures = F.when(on, F.col("avg_failures"))
+    stats = daily.groupBy("site_id").agg(
+        F.avg(failures).alias("avg_failures"),
+        F.max(failures).alias("peak_failures"),
+        F.count_if(on).alias("point_count"),
+        F.countDistinct(F.when(on, F.col("metric_label"))).alias("metric_count"),
     )
-    return sites.join(stats, ["site_id"], "left").select(
+    return stats.select(
         "site_id",
         F.coalesce("avg_failures", F.lit(0.0)).alias("avg_failures"),
         F.coalesce("peak_failures", F.lit(0.0)).alias("peak_failures"),
-        F.coalesce("point_count", F.lit(0)).cast("long").alias("point_count"),
-        F.coalesce("metric_count", F.lit(0)).cast("long").alias("metric_count"),
+        F.col("point_count").cast("long").alias("point_count"),
+        F.col("metric_count").cast("long").alias("metric_count"),
     )
 
 

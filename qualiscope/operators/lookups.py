@@ -143,13 +143,23 @@ def observed_values(contribution: DataFrame, column: str) -> DataFrame:
     return contribution.select(column).filter(F.col(column).isNotNull()).distinct()
 
 
+def observed_dimensions(contribution: DataFrame) -> DataFrame:
+    """Distinct (submarket, cluster) pairs of the feed.
+
+    Both observed lists derive from these pairs: grouping keys cannot be
+    pruned, so every use shares one shuffle of the feed.
+    """
+    return contribution.select("submarket", "cluster").distinct()
+
+
 def cluster_options(contribution: DataFrame, cluster_map: DataFrame) -> DataFrame:
     """Clusters offered per observed submarket.
 
     Mapped submarkets offer their distinct mapped clusters; the others offer
     every observed cluster.
     """
-    submarkets = observed_values(contribution, "submarket")
+    pairs = observed_dimensions(contribution)
+    submarkets = observed_values(pairs, "submarket")
     mapped = cluster_lookup(cluster_map).select("submarket", "cluster").distinct()
     mapped_subs = mapped.select("submarket").distinct()
     with_map = submarkets.join(mapped, ["submarket"], "inner").withColumn("mapped", F.lit(True))
@@ -157,7 +167,7 @@ def cluster_options(contribution: DataFrame, cluster_map: DataFrame) -> DataFram
     # dimension values, so the product is the size of the answer itself.
     without_map = (
         submarkets.join(mapped_subs, ["submarket"], "left_anti")
-        .crossJoin(observed_values(contribution, "cluster"))
+        .crossJoin(observed_values(pairs, "cluster"))
         .withColumn("mapped", F.lit(False))
     )
     return with_map.unionByName(without_map)

@@ -16,6 +16,16 @@ def base(spark: SparkSession, root: str, bands=None, sectors=None, **scope) -> D
     return c.select_bands(c.cell_throughput(t.cell_counters, t.cell_dual_counters, **scope), bands, sectors)
 
 
+def stored_base(spark: SparkSession, root: str) -> DataFrame:
+    """The cell base, stored once, for reports that read it more than once.
+
+    Grids read it for their cells and for each axis, and the load-balance
+    reports for their group statistics and again for the members of the top
+    groups; the stored copy is far smaller than the raw counters.
+    """
+    return stored_copy(base(spark, root), "cell_base")
+
+
 def cell_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPI table, written under the shared work folder and read back."""
     return stored_copy(c.cell_kpis(Tables(spark, root).cell_counters), "cell_kpis")
@@ -58,11 +68,11 @@ def band_imbalance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_load_balance(spark: SparkSession, root: str) -> DataFrame:
-    return c.node_load_balance(base(spark, root))
+    return c.node_load_balance(stored_base(spark, root))
 
 
 def face_load_balance(spark: SparkSession, root: str) -> DataFrame:
-    return c.face_load_balance(base(spark, root))
+    return c.face_load_balance(stored_base(spark, root))
 
 
 def node_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -70,11 +80,11 @@ def node_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_traffic_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return c.node_traffic_matrix(base(spark, root))
+    return c.node_traffic_matrix(stored_base(spark, root))
 
 
 def node_band_trends(spark: SparkSession, root: str) -> DataFrame:
-    return c.node_band_trends(base(spark, root))
+    return c.node_band_trends(stored_base(spark, root))
 
 
 def throughput_report(cells_all: DataFrame, bands=None, sectors=None, top: int = 10) -> DataFrame:
@@ -91,7 +101,7 @@ def throughput_report(cells_all: DataFrame, bands=None, sectors=None, top: int =
 
 
 def cell_throughput_report(spark: SparkSession, root: str) -> DataFrame:
-    return throughput_report(stored_copy(base(spark, root), "cell_base"))
+    return throughput_report(stored_base(spark, root))
 
 
 def node_report(cells_all: DataFrame, node: str | None = None, bands=None, sectors=None) -> DataFrame:
@@ -108,4 +118,4 @@ def node_report(cells_all: DataFrame, node: str | None = None, bands=None, secto
 
 
 def node_detail_report(spark: SparkSession, root: str) -> DataFrame:
-    return node_report(stored_copy(base(spark, root), "cell_base"))
+    return node_report(stored_base(spark, root))

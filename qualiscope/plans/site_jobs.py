@@ -32,16 +32,21 @@ def site_series_stats(spark: SparkSession, root: str) -> DataFrame:
     return dd.site_series_stats(dd.site_daily(Tables(spark, root).contribution))
 
 
+def stored_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily history, stored once: a grid reads it three times (cells and both axes)."""
+    return stored_copy(dd.site_daily(Tables(spark, root).contribution), "site_daily")
+
+
 def site_failure_grid(spark: SparkSession, root: str) -> DataFrame:
-    return dd.site_failure_grid(dd.site_daily(Tables(spark, root).contribution))
+    return dd.site_failure_grid(stored_daily(spark, root))
 
 
 def site_failure_change(spark: SparkSession, root: str) -> DataFrame:
-    return dd.site_failure_change(dd.site_failure_grid(dd.site_daily(Tables(spark, root).contribution)))
+    return dd.site_failure_change(dd.site_failure_grid(stored_daily(spark, root)))
 
 
 def site_day_total(spark: SparkSession, root: str) -> DataFrame:
-    return dd.site_day_total(dd.site_failure_grid(dd.site_daily(Tables(spark, root).contribution)))
+    return dd.site_day_total(dd.site_failure_grid(stored_daily(spark, root)))
 
 
 def site_top_metrics(spark: SparkSession, root: str) -> DataFrame:
