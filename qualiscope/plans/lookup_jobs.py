@@ -25,8 +25,14 @@ def cluster_map_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_options(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster options, from the feed's observed (submarket, cluster) pairs stored once.
+
+    The options read the observed values three times (submarkets twice,
+    clusters once), so the small pair table is taken from the feed first.
+    """
     t = Tables(spark, root)
-    return lk.cluster_options(t.contribution, t.cluster_map)
+    observed = stored_copy(lk.observed_dimensions(t.contribution), "observed_dimensions")
+    return lk.cluster_options(observed, t.cluster_map)
 
 
 def unmapped_submarkets(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +76,7 @@ def filter_options(contribution: DataFrame, cluster_map: DataFrame, district_map
     the feed, so those pairs are taken from the feed once and stored.
     """
     spark = contribution.sparkSession
-    observed = stored_copy(contribution.select("submarket", "cluster").distinct(), "observed_dimensions")
+    observed = stored_copy(lk.observed_dimensions(contribution), "observed_dimensions")
     markets = scorecard.select("market").filter(F.col("market").isNotNull()).distinct()
     return report_sections(
         {
