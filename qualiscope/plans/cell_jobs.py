@@ -17,11 +17,13 @@ def base(spark: SparkSession, root: str, bands=None, sectors=None, **scope) -> D
 
 
 def stored_base(spark: SparkSession, root: str) -> DataFrame:
-    """The cell base, stored once, for reports that read it more than once.
+    """The cell base, stored once, for reports that read it three times or more.
 
-    Grids read it for their cells and for each axis, and the load-balance
-    reports for their group statistics and again for the members of the top
-    groups; the stored copy is far smaller than the raw counters.
+    Counters arrive about one row per cell and day, so the base is nearly as
+    large as the raw counters: storing it pays off only for readers that
+    would otherwise rebuild it three or more times (grids read it for their
+    cells and each axis; page reports for every section).  Jobs that read it
+    twice (the load-balance reports) rebuild it instead.
     """
     return stored_copy(base(spark, root), "cell_base")
 
@@ -68,11 +70,11 @@ def band_imbalance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_load_balance(spark: SparkSession, root: str) -> DataFrame:
-    return c.node_load_balance(stored_base(spark, root))
+    return c.node_load_balance(base(spark, root))
 
 
 def face_load_balance(spark: SparkSession, root: str) -> DataFrame:
-    return c.face_load_balance(stored_base(spark, root))
+    return c.face_load_balance(base(spark, root))
 
 
 def node_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -65,4 +65,6 @@ def stored_copy(df: DataFrame, name: str) -> DataFrame:
     from qualiscope.session import new_output_path
 
     spark = df.sparkSession
-    return spark.read.parquet(write_table(df, new_output_path(spark, name)))
+    path = write_table(df, new_output_path(spark, name))
+    # The schema is known, so reading back needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)
