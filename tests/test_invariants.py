@@ -1,6 +1,8 @@
 """Invariants that hold whatever the data: shares, distances, grid sizes, repartitioning."""
 
+import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -61,3 +63,53 @@ def test_odd_rows_rank_without_duplicates(spark):
     ranked = offenders.site_offenders(odd.contribution, odd.district_map)
     assert ranked.count() == ranked.select("site_id").distinct().count()
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, ranked.count() + 1))
+
+
+def test_hot_site_totals_match_brute_force(spark):
+    from qualiscope.sources.tables import SCHEMAS
+
+    # Made-up feed: 90,000 national rows, a third of them on one hot site, over 24 tasks.
+    n = 90_000
+    rows = spark.range(0, n, numPartitions=24).select(
+        F.when(F.col("id") % 3 == 0, F.lit("00000001")).otherwise(F.format_string("%08d", F.col("id") % 997 + 2)).alias("site_id"),
+        F.lit("VOICE_CDR_RET_25").alias("metric"),
+        F.lit("0-National").alias("focus_level"),
+        F.lit(dt.datetime(2025, 3, 1)).alias("period_start"),
+        F.lit(dt.datetime(2025, 3, 1, 23, 59, 59)).alias("period_end"),
+        (F.col("id") % 7).cast("double").alias("extra_failures"),
+        (-(F.col("id") % 5)).cast("double").alias("idx_contr"),
+        F.lit(None).cast("double").alias("actual"),
+        F.lit(None).cast("double").alias("target"),
+        F.lit("SUB A").alias("submarket"),
+        F.when(F.col("id") % 2 == 0, F.lit("C1")).otherwise(F.lit("C2")).alias("cluster"),
+        F.lit("V").alias("vendor"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS["contribution"]])
+    ranked = offenders.site_offenders(rows, limit=2000).toPandas().set_index("site_id")
+    raw = rows.select("site_id", "extra_failures", "idx_contr").toPandas()
+    want = raw.groupby("site_id").agg(
+        total_failures=("extra_failures", "sum"), total_contribution=("idx_contr", "sum"), record_count=("idx_contr", "size")
+    )
+    assert len(ranked) == len(want)
+    joined = ranked.join(want, rsuffix="_want")
+    assert (joined.record_count == joined.record_count_want).all()
+    assert ((joined.total_failures - joined.total_failures_want).abs() < 1e-6).all()
+    assert ((joined.total_contribution - joined.total_contribution_want).abs() < 1e-6).all()
+    assert ranked.loc["00000001", "record_count"] == n // 3
+    assert ranked.loc["00000001", "cluster"] == "C2"
+
+
+def test_export_round_trip_on_odd_rows(spark):
+    from qualiscope.operators.reports import EXPORT_COLUMNS, offender_export_rows
+    from qualiscope.plans.site_jobs import export_offenders
+
+    odd = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    ranked = offenders.site_offenders(odd.contribution, odd.district_map)
+    rows = offender_export_rows(ranked, districts=["North", 'Say "hi", east'])
+    path = export_offenders(ranked, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "csv"),
+                            districts=["North", 'Say "hi", east'])
+    back = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .schema(rows.schema).csv(path)
+    )
+    assert back.columns == EXPORT_COLUMNS
+    assert_same_rows(back.collect(), rows.collect(), EXPORT_COLUMNS)
