@@ -88,3 +88,12 @@ def test_cell_counters_are_read_once(spark, smallest, job):
     plan = final_plan(job(spark, smallest))
     scans = [line for line in plan.splitlines() if "Scan parquet" in line and "cell_counters" in line]
     assert len(scans) == 1, plan
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, smallest):
+    lines = plan_text(offender_jobs.submarket_offenders_all(spark, smallest)).splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    final = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line)
+    # Top-down plan text: the final limit sits above the exchange on submarket, the partial one below it.
+    between = lines[final:partial]
+    assert any("Exchange hashpartitioning(submarket" in line for line in between), "\n".join(lines)
