@@ -204,3 +204,96 @@ def test_market_trend_views_with_active_labels(spark):
     assert (stats.avg_score, stats.latest_score, stats.metric_count, stats.point_count) == (45.0, 0.0, 2, 2)
     default = markets.market_actual_stats(trend).first()
     assert (default.avg_score, default.latest_score, default.metric_count, default.point_count) == (56.67, 80.0, 2, 3)
+
+
+def test_ranking_order_with_nan_infinity_and_null(spark):
+    day = dt.date(2025, 3, 31)
+    # Made-up sites: one each with a negative, NaN, +infinity and null measure.
+    rows = [
+        ("S1", "VOICE_CDR_RET_25", "0-National", day, 5.0, -1.0),
+        ("S2", "VOICE_CDR_RET_25", "0-National", day, NAN, NAN),
+        ("S3", "VOICE_CDR_RET_25", "0-National", day, INF, INF),
+        ("S4", "VOICE_CDR_RET_25", "0-National", day, None, None),
+    ]
+    feed = contribution(spark, rows)
+    by_contribution = [r.site_id for r in offenders.site_offenders(feed).orderBy("rank").collect()]
+    assert by_contribution == ["S1", "S3", "S2", "S4"]
+    by_failures = offenders.site_offenders(feed, criteria="failures").orderBy("rank").collect()
+    assert [r.site_id for r in by_failures] == ["S2", "S3", "S1", "S4"]
+    assert [r.total_failures for r in by_failures] == [0.0, 0.0, 5.0, 0.0]
+
+
+def test_failure_shares_round_the_part_not_the_whole(spark):
+    df = spark.createDataFrame(
+        [(1, "S1", 7.5, 0.0), (2, "S2", 2.5, 0.0)],
+        "rank int, site_id string, total_failures double, total_contribution double",
+    )
+    out = offenders.with_severity(df, "failures").orderBy("rank").collect()
+    assert [r.share_pct for r in out] == [80.0, 30.0]
+
+
+def test_index_colours(spark):
+    from qualiscope.operators.scorecard import index_status_series
+
+    day = dt.date(2025, 3, 1)
+    colours = ["GREEN", "LIGHTGREEN", "YELLOW", "RED", "green", "BLUE", None]
+    df = spark.createDataFrame(
+        [(day, day, 2, f"R,M{i},C", "CQI2025", 0.9, 0.95, 0.85, c) for i, c in enumerate(colours)],
+        SCHEMAS["index_status"],
+    )
+    got = {r.market: r.color for r in index_status_series(df).collect()}
+    assert [got[f"M{i}"] for i in range(len(colours))] == ["DARKGREEN", "LIGHTGREEN", "YELLOW", "RED", "RED", "RED", "RED"]
+
+
+def test_target_window_holds_weeks_plus_one_sundays(spark):
+    from qualiscope.operators import targets
+
+    sundays = [dt.date(2024, 12, 29) + dt.timedelta(days=7 * i) for i in range(16)]
+    rows = [(w, 3, "R,A,North Bay", "X_CQI25", "X_CQI25", "S", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for w in sundays]
+    df = spark.createDataFrame(rows, SCHEMAS["targets"])
+    on_sunday = targets.weekly_targets(df, "North Bay", weeks=12, as_of=dt.date(2025, 3, 30))
+    assert on_sunday.count() == 13
+    on_tuesday = targets.weekly_targets(df, "North Bay", weeks=12, as_of=dt.date(2025, 4, 1))
+    assert on_tuesday.count() == 12
+    assert targets.weekly_targets(df, "Bay", weeks=12).count() == 0
+
+
+def test_latest_overall_targets_read_zero_as_missing(spark):
+    from qualiscope.operators import targets
+
+    overall = spark.createDataFrame(
+        [(dt.date(2025, 3, 23), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0), (dt.date(2025, 3, 30), 0.0, 80.125, None, 90.0, 0.0, 0.0)],
+        "week date, cqi_green double, cqi_yellow double, cqi_yoy double, cqg_green double, cqg_yellow double, cqg_yoy double",
+    )
+    r = targets.latest_overall_targets(overall).first()
+    assert (r.week, r.green_target, r.yellow_target, r.yoy_target, r.latest_score) == (
+        dt.date(2025, 3, 30), 90.0, 80.13, None, None,
+    )
+
+
+def test_default_series_skips_overall_scores_and_breaks_ties(spark):
+    from qualiscope.operators import targets
+
+    week = dt.date(2025, 3, 2)
+    rows = [
+        (week, 3, "R,A,S1", "CQI2025", "CQI2025"),
+        (week, 3, "R,A,S1", "B_CQI25", None),
+        (week, 3, "R,A,S1", "Z_CQI25", "C_CQI25"),
+        (week + dt.timedelta(days=7), 3, "R,A,S1", "A_CQI25", "A_CQI25"),
+        (week, 3, "R,A,S2", "CQG2025", ""),
+    ]
+    full = [r + ("S", None, None, None, None, None, None) for r in rows]
+    weekly = targets.weekly_targets(spark.createDataFrame(full, SCHEMAS["targets"]), as_of=dt.date(2025, 4, 1))
+    got = {r.submarket: (r.series, r.series_count) for r in targets.target_series_default(weekly).collect()}
+    assert got == {"S1": ("C_CQI25", 4), "S2": (None, 1)}
+
+
+def test_cluster_options_fall_back_to_every_observed_cluster(spark):
+    day = dt.date(2025, 3, 31)
+    feed = contribution(spark, [("S1", "VOICE_CDR_RET_25", "3-Submarket", day, 1.0, 1.0)]).unionByName(
+        contribution(spark, [("S2", "VOICE_CDR_RET_25", "3-Submarket", day, 1.0, 1.0)])
+        .withColumn("submarket", F.lit("SUB B")).withColumn("cluster", F.lit("CL9"))
+    )
+    cmap = spark.createDataFrame([(" SUB A ", "CLX"), ("SUB A", " "), (None, "CLY")], SCHEMAS["cluster_map"])
+    got = {(r.submarket, r.cluster, r.mapped) for r in lookups.cluster_options(feed, cmap).collect()}
+    assert got == {("SUB A", "CLX", True), ("SUB B", "CL1", False), ("SUB B", "CL9", False)}
