@@ -1,9 +1,10 @@
 """Site offender ranking: which sites hurt the quality index most.
 
-Plan shape: filtered scan -> optional district semi-join -> partial
-aggregate -> shuffle on site -> final aggregate -> top-k
-(TakeOrderedAndProject, no global sort) -> rank, severity and labels over
-the at most ``limit`` returned rows -> late district lookup.
+Plan shape: filtered scan (level, catalog and period predicates pushed into
+Parquet) -> optional district semi-join -> map-side hash aggregate keyed by
+site and its labels -> shuffle -> per-site fold of the few label variants
+-> top-k (TakeOrderedAndProject, no global sort) -> rank, severity and
+labels over the at most ``limit`` returned rows -> late district lookup.
 
 Measures are cleaned only after ordering and the limit, so a negative row
 still lowers a site's total and a null average still sorts last.
