@@ -26,19 +26,6 @@ THROUGHPUT_COLUMNS = [f"{p}_mbps" for p in COUNTER_PAIRS + DUAL_PAIRS]
 KPI_COLUMNS = ["dl_gb", "ul_gb"] + [f"{p}_mbps" for p in COUNTER_PAIRS]
 
 
-def join_on_groups(members: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join of members to a small set of kept groups, on null-safe key equality.
-
-    ``kept`` is a top-k result, so it is broadcast.  Null-safe equality
-    keeps the optimizer from adding not-null filters to the members' side,
-    so that side stays identical to the subtree the group statistics were
-    computed from and its shuffle is reused instead of recomputed.
-    """
-    small = F.broadcast(kept.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in kept.columns if c not in keys]))
-    cond = [members[k].eqNullSafe(small[f"_k_{k}"]) for k in keys]
-    return members.join(small, cond, "inner").drop(*[f"_k_{k}" for k in keys])
-
-
 def scope_cells(counters: DataFrame, start=None, end=None, pattern: str = "%", node: str | None = None) -> DataFrame:
     """Whole-day ts range (both ends at 00:00:00), SQL LIKE on cell, optional node."""
     cond = F.lit(True)
@@ -216,11 +203,25 @@ def slowest_cells(cells: DataFrame, top: int = 10, max_zero_days: int = 5) -> Da
     )
 
 
+def top_groups(rows: DataFrame, group: list[str], order_first: Column, top: int) -> DataFrame:
+    """Rows of the ``top`` groups in (``order_first``, group keys) order, with the group's rank.
+
+    Every row of a group carries the same ordering values, so a dense rank
+    over them ranks groups.  Spark limits a rank filter inside each task
+    before the single-partition exchange; a group's rows share a task (they
+    were partitioned by the group for its statistics), so each task forwards
+    only the rows of its own best ``top`` groups.
+    """
+    order = Window.orderBy(order_first, *[F.col(c).asc() for c in group])
+    return rows.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= int(top))
+
+
 def band_imbalance(cells: DataFrame, top: int = 10) -> DataFrame:
     """Node sectors whose volume is most uneven across bands.
 
-    Band volumes are summed per (node, face, sector, band) first, so the
-    per-sector statistics run over a handful of rows per group.
+    Band volumes are summed per (node, face, sector, band) first; the
+    sector statistics are then window aggregates over those few rows per
+    sector, and the top sectors are picked without joining back.
     """
     scoped = cells.filter(F.col("face").isNotNull() & F.col("sector").isNotNull()).withColumn(
         "_vol", F.col("dl_gb") + F.col("ul_gb")
@@ -229,59 +230,47 @@ def band_imbalance(cells: DataFrame, top: int = 10) -> DataFrame:
         scoped, ["node", "face", "sector", "band"], [("volume", "sum", "_vol")], smallest_labels=["cell"]
     )
     g = ["node", "face", "sector"]
-    groups = (
-        per_band.groupBy(*g)
-        .agg(
-            F.count(F.lit(1)).alias("band_count"),
-            F.max("volume").alias("max_vol"),
-            F.min("volume").alias("min_vol"),
-            F.avg("volume").alias("avg_vol"),
-            # Busiest band: greatest volume, then smallest band name.
-            F.min_by(F.struct("band", "cell"), F.struct(F.negative("volume"), F.col("band"))).alias("_max"),
-            # Quietest band: smallest volume, then smallest band name.
-            F.min_by(F.struct("band", "cell"), F.struct(F.col("volume"), F.col("band"))).alias("_min"),
-        )
-        .filter(F.col("band_count") >= 2)
-        .withColumn("delta", F.col("max_vol") - F.col("min_vol"))
-    )
-    order = [F.col("delta").desc_nulls_last(), *[F.col(c) for c in g]]
-    kept = groups.orderBy(*order).limit(int(top)).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    kept = kept.select(
-        "rank", *g, "band_count", "max_vol", "min_vol", "avg_vol", "delta",
+    w = Window.partitionBy(*g)
+    stats = per_band.select(
+        "*",
+        F.count(F.lit(1)).over(w).alias("band_count"),
+        F.max("volume").over(w).alias("max_vol"),
+        F.min("volume").over(w).alias("min_vol"),
+        F.avg("volume").over(w).alias("avg_vol"),
+        # Busiest band: greatest volume, then smallest band name.
+        F.min_by(F.struct("band", "cell"), F.struct(F.negative("volume"), F.col("band"))).over(w).alias("_max"),
+        # Quietest band: smallest volume, then smallest band name.
+        F.min_by(F.struct("band", "cell"), F.struct(F.col("volume"), F.col("band"))).over(w).alias("_min"),
+    ).filter(F.col("band_count") >= 2)
+    ranked = top_groups(stats.withColumn("delta", F.col("max_vol") - F.col("min_vol")), g, F.col("delta").desc_nulls_last(), top)
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "node", "face", "sector", "band", "cell", "volume", "band_count",
+        "max_vol", "min_vol", "avg_vol", "delta",
         F.col("_max.band").alias("max_vol_band"), F.col("_max.cell").alias("max_vol_cell"),
         F.col("_min.band").alias("min_vol_band"), F.col("_min.cell").alias("min_vol_cell"),
     )
-    # At most ``top`` groups survive, so the kept side has a fixed size bound.
-    return join_on_groups(per_band, kept, g).select(
-        "rank", "node", "face", "sector", "band", "cell", "volume", "band_count", "max_vol", "min_vol", "avg_vol",
-        "delta", "max_vol_band", "max_vol_cell", "min_vol_band", "min_vol_cell",
-    )
 
 
 def _load_balance(members: DataFrame, group: list[str], count_name: str, top: int) -> DataFrame:
     """Share of each member's volume within its group, for the most uneven groups.
 
-    Group statistics come from one aggregate; only the top groups are then
-    joined back to their members, so no group is ever collected as a list.
+    Group statistics are window aggregates over the group's members, and the
+    top groups are picked by rank, so the members are built once and no
+    group is ever collected as a list.
     """
-    stats = (
-        members.groupBy(*group)
-        .agg(
-            F.count(F.lit(1)).alias(count_name),
-            F.max("vol").alias("max_vol"),
-            F.min("vol").alias("min_vol"),
-            F.avg("vol").alias("avg_vol"),
-            F.sum("vol").alias("total_vol"),
-        )
-        .filter(F.col(count_name) >= 2)
-        .withColumn("delta", F.col("max_vol") - F.col("min_vol"))
-    )
-    order = [F.col("delta").desc_nulls_last(), *[F.col(c) for c in group]]
-    kept = stats.orderBy(*order).limit(int(top)).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    # ``kept`` holds at most ``top`` rows, a fixed bound, so it is broadcast.
-    joined = join_on_groups(members, kept, group)
-    return joined.withColumns(
+    w = Window.partitionBy(*group)
+    stats = members.select(
+        "*",
+        F.count(F.lit(1)).over(w).alias(count_name),
+        F.max("vol").over(w).alias("max_vol"),
+        F.min("vol").over(w).alias("min_vol"),
+        F.avg("vol").over(w).alias("avg_vol"),
+        F.sum("vol").over(w).alias("total_vol"),
+    ).filter(F.col(count_name) >= 2)
+    ranked = top_groups(stats.withColumn("delta", F.col("max_vol") - F.col("min_vol")), group, F.col("delta").desc_nulls_last(), top)
+    return ranked.withColumns(
         {
+            "rank": F.col("rank").cast("int"),
             "percent_of_total": F.when(F.col("total_vol") <= 0, F.lit(0.0)).otherwise(
                 F.lit(100.0) * F.col("vol") / F.col("total_vol")
             ),

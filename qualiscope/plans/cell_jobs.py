@@ -22,8 +22,7 @@ def stored_base(spark: SparkSession, root: str) -> DataFrame:
     Counters arrive about one row per cell and day, so the base is nearly as
     large as the raw counters: storing it pays off only for readers that
     would otherwise rebuild it three or more times (grids read it for their
-    cells and each axis; page reports for every section).  Jobs that read it
-    twice (the load-balance reports) rebuild it instead.
+    cells and each axis; page reports for every section).
     """
     return stored_copy(base(spark, root), "cell_base")
 

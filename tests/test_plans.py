@@ -83,7 +83,11 @@ def final_plan(df) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("job", [cell_jobs.band_imbalance, cell_jobs.slowest_cells], ids=lambda f: f.__name__)
+@pytest.mark.parametrize(
+    "job",
+    [cell_jobs.band_imbalance, cell_jobs.slowest_cells, cell_jobs.node_load_balance, cell_jobs.face_load_balance],
+    ids=lambda f: f.__name__,
+)
 def test_cell_counters_are_read_once(spark, smallest, job):
     plan = final_plan(job(spark, smallest))
     scans = [line for line in plan.splitlines() if "Scan parquet" in line and "cell_counters" in line]
@@ -97,3 +101,10 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, smallest):
     # Top-down plan text: the final limit sits above the exchange on submarket, the partial one below it.
     between = lines[final:partial]
     assert any("Exchange hashpartitioning(submarket" in line for line in between), "\n".join(lines)
+
+
+def test_top_groups_limit_each_task_before_the_single_partition(spark, smallest):
+    lines = plan_text(cell_jobs.node_load_balance(spark, smallest)).splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    final = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line)
+    assert any("SinglePartition" in line for line in lines[final:partial]), "\n".join(lines)
