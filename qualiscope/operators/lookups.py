@@ -146,8 +146,10 @@ def observed_values(contribution: DataFrame, column: str) -> DataFrame:
 def observed_dimensions(contribution: DataFrame) -> DataFrame:
     """Distinct (submarket, cluster) pairs of the feed.
 
-    Both observed lists derive from these pairs: grouping keys cannot be
-    pruned, so every use shares one shuffle of the feed.
+    Every observed list the filter options need (submarkets, clusters)
+    derives from these pairs, a table far smaller than the feed; jobs that
+    read it several times store it once (the optimizer would otherwise turn
+    each use back into its own pass over the feed).
     """
     return contribution.select("submarket", "cluster").distinct()
 

@@ -131,20 +131,39 @@ def offender_report_labels(spark: SparkSession, root: str) -> DataFrame:
     return rp.offender_report_labels(off.site_offenders(t.contribution, t.district_map))
 
 
-def export_offenders(offenders: DataFrame, path: str, criteria: str = "contribution", districts=None) -> str:
-    """Write the ranked rows as the downloadable CSV report."""
-    return write_csv_report(rp.offender_export_rows(offenders, criteria, districts), path)
+def export_offenders(
+    offenders: DataFrame, path: str, criteria: str = "contribution", districts=None, layout: str = "level"
+) -> str:
+    """Write the ranked rows as the downloadable CSV report.
+
+    layout 'level' writes the focus level and its name; 'vendor' writes the
+    older layout with vendor and aggregation type, for the level-blind
+    ranking.
+    """
+    layouts = {"level": rp.offender_export_rows, "vendor": rp.vendor_export_rows}
+    if layout not in layouts:
+        raise ValueError(f"layout must be one of {sorted(layouts)}")
+    return write_csv_report(layouts[layout](offenders, criteria, districts), path)
 
 
-def offender_export_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Export the default ranking as CSV and read the file back as text columns."""
-    t = Tables(spark, root)
-    path = export_offenders(off.site_offenders(t.contribution, t.district_map), new_output_path(spark, "offenders_csv"))
-    schema = ", ".join(
-        f"{c} {'int' if c in ('rank', 'focus_level') else 'bigint' if c in ('total_failures', 'record_count') else 'string'}"
-        for c in rp.EXPORT_COLUMNS
-    )
+def _read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    typed = {"rank": "int", "focus_level": "int", "total_failures": "bigint", "record_count": "bigint"}
+    schema = ", ".join(f"{c} {typed.get(c, 'string')}" for c in columns)
     return (
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
         .option("nullValue", None).schema(schema).csv(path)
     )
+
+
+def offender_export_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the default ranking as CSV and read the file back as text columns."""
+    t = Tables(spark, root)
+    path = export_offenders(off.site_offenders(t.contribution, t.district_map), new_output_path(spark, "offenders_csv"))
+    return _read_export(spark, path, rp.EXPORT_COLUMNS)
+
+
+def offender_export_csv_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Export the level-blind ranking in the older layout (vendor, aggregation type) and read it back."""
+    ranked = off.site_totals_all_levels(Tables(spark, root).contribution)
+    path = export_offenders(ranked, new_output_path(spark, "offenders_csv_all_levels"), layout="vendor")
+    return _read_export(spark, path, rp.VENDOR_EXPORT_COLUMNS)

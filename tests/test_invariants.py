@@ -113,3 +113,24 @@ def test_export_round_trip_on_odd_rows(spark):
     )
     assert back.columns == EXPORT_COLUMNS
     assert_same_rows(back.collect(), rows.collect(), EXPORT_COLUMNS)
+
+
+def test_vendor_layout_round_trip_on_odd_rows(spark):
+    from qualiscope.operators.reports import VENDOR_EXPORT_COLUMNS, vendor_export_rows
+    from qualiscope.plans.site_jobs import export_offenders
+
+    odd = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    ranked = offenders.site_totals_all_levels(odd.contribution)
+    # An empty field reads back as null, so the filter text is made non-empty here.
+    rows = vendor_export_rows(ranked, districts=["North"])
+    path = export_offenders(
+        ranked, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "csv"), districts=["North"], layout="vendor"
+    )
+    back = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .schema(rows.schema).csv(path)
+    )
+    assert back.columns == VENDOR_EXPORT_COLUMNS
+    got = back.collect()
+    assert_same_rows(got, rows.collect(), VENDOR_EXPORT_COLUMNS)
+    assert {r.aggregation_type for r in got} == {"All Metrics"} and {r.district for r in got} == {"-"}
