@@ -176,3 +176,27 @@ def write_json_records_to(df):
     from qualiscope.sources.sinks import write_json_records
 
     return write_json_records(df, os.path.join(scratch(), "records"))
+
+
+def test_cell_kpi_compaction_keeps_the_current_table(spark):
+    work = scratch()
+    inbox, table, checkpoint = (os.path.join(work, d) for d in ("in", "table", "checkpoint"))
+    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    first = counters(spark, [(d1, "G1", "F1_N077A_1", 100.0, 1000.0, 1.0, None), (d2, "G2", "F2_N005B_1", 5.0, 50.0, 2.0, 1.0)])
+    # A late partial row for a key already compacted, and a new key.
+    second = counters(spark, [(d1, "G1", "F1_N077A_1", 10.0, 9000.0, 3.0, 2.0), (d2, "G3", "F3_N077C_3", 1.0, 1.0, 1.0, None)])
+
+    def run():
+        stream = ck.counter_stream(spark, inbox + "/*", glob="*.parquet")
+        ck.start_cell_kpis_stream(stream, table, checkpoint).awaitTermination()
+
+    first.write.parquet(os.path.join(inbox, "part1"))
+    run()
+    compacted = ck.compact_cell_kpis(spark, table, os.path.join(work, "compacted1"))
+    second.write.parquet(os.path.join(inbox, "part2"))
+    run()
+    expected = cells.cell_kpis(first.unionByName(second)).collect()
+    assert_same_rows(ck.read_cell_kpis(spark, table, compacted).collect(), expected)
+    again = ck.compact_cell_kpis(spark, table, os.path.join(work, "compacted2"), compacted)
+    assert_same_rows(ck.read_cell_kpis(spark, table, again).collect(), expected)
+    assert_same_rows(ck.read_cell_kpis(spark, table).collect(), expected)
