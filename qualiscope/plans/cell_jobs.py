@@ -33,58 +33,72 @@ def cell_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dual_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily dual-connectivity throughputs per (ts, node, cell), ratios of summed counters."""
     return c.dual_kpis(Tables(spark, root).cell_dual_counters)
 
 
 def cell_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """The cell base every 5G report reads: daily KPIs, dual-connectivity throughput, band, face and sector."""
     return base(spark, root)
 
 
 def cell_radio_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Face, sector and band parsed from every distinct cell name."""
     return c.cell_radio_attributes(Tables(spark, root).cell_counters)
 
 
 def throughput_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers of the throughput report: rows, cells and mean bearer throughputs."""
     return c.throughput_summary(base(spark, root))
 
 
 def throughput_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily plain means of bearer and cell throughput over the cell base."""
     return c.throughput_trend(base(spark, root))
 
 
 def radio_facets(spark: SparkSession, root: str) -> DataFrame:
+    """The bands and sectors present in the cell base, offered as filter choices."""
     return c.radio_facets(base(spark, root))
 
 
 def dormant_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Days with zero downlink bearer throughput per cell name, and whether the cell is ranked."""
     return c.dormant_cells(base(spark, root))
 
 
 def slowest_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cells with the lowest mean downlink bearer throughput, dormant cells left out."""
     return c.slowest_cells(base(spark, root))
 
 
 def band_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """The ten node sectors whose volume is most uneven across bands, one row per band."""
     return c.band_imbalance(base(spark, root))
 
 
 def node_load_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nodes whose volume is most uneven over their cells, with each cell's share."""
     return c.node_load_balance(base(spark, root))
 
 
 def face_load_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty faces and sectors whose volume is most uneven over the nodes and bands serving them."""
     return c.face_load_balance(base(spark, root))
 
 
 def node_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per node: distinct cells, total volume and mean bearer throughputs."""
     return c.node_summary(base(spark, root))
 
 
 def node_traffic_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Sector-by-band volume matrix of every node, zero where nothing flows."""
     return c.node_traffic_matrix(stored_base(spark, root))
 
 
 def node_band_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Band-by-day mean throughput of every node, zero where a band has no row that day."""
     return c.node_band_trends(stored_base(spark, root))
 
 
@@ -102,6 +116,7 @@ def throughput_report(cells_all: DataFrame, bands=None, sectors=None, top: int =
 
 
 def cell_throughput_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole throughput page as one sectioned result: facets, summary, trend and slowest cells."""
     return throughput_report(stored_base(spark, root))
 
 
@@ -119,4 +134,5 @@ def node_report(cells_all: DataFrame, node: str | None = None, bands=None, secto
 
 
 def node_detail_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole node detail page as one sectioned result: facets, summary, matrix and band trends."""
     return node_report(stored_base(spark, root))

@@ -13,14 +13,17 @@ from qualiscope.sources.tables import Tables
 
 
 def district_lookup_table(spark: SparkSession, root: str) -> DataFrame:
+    """The site-to-district lookup built straight from the district file lines."""
     return lk.district_lookup(Tables(spark, root).district_map)
 
 
 def district_list(spark: SparkSession, root: str) -> DataFrame:
+    """Districts offered for each submarket that has a district file."""
     return lk.district_list(Tables(spark, root).district_map)
 
 
 def cluster_map_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each submarket's mapped clusters, with overall counts of submarkets and mappings."""
     return lk.cluster_map_summary(Tables(spark, root).cluster_map)
 
 
@@ -36,15 +39,18 @@ def cluster_options(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmapped_submarkets(spark: SparkSession, root: str) -> DataFrame:
+    """Observed submarkets with no cluster mapping, as a coverage check."""
     t = Tables(spark, root)
     return lk.unmapped_submarkets(t.contribution, t.cluster_map)
 
 
 def dimension_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct submarkets and clusters of the feed, as (dimension, value) rows."""
     return lk.dimension_values(Tables(spark, root).contribution)
 
 
 def site_districts(spark: SparkSession, root: str) -> DataFrame:
+    """District of every observed site within its submarket, '-' when its file lacks it."""
     t = Tables(spark, root)
     return lk.site_districts(t.contribution, t.district_map).select("site_id", "submarket", "district", "has_map")
 
@@ -64,6 +70,7 @@ def sites_in_districts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_table(spark: SparkSession) -> DataFrame:
+    """Both metric catalogs as (catalog, metric, label) rows."""
     rows = [("site", code, label) for code, label in SITE_CATALOG.items()]
     rows += [("scorecard", code, label) for code, label in SCORECARD_CATALOG.items()]
     return spark.createDataFrame(rows, "catalog string, metric string, label string")
@@ -92,6 +99,7 @@ def filter_options(contribution: DataFrame, cluster_map: DataFrame, district_map
 
 
 def dashboard_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Every filter option the dashboards offer, as one sectioned result."""
     t = Tables(spark, root)
     return filter_options(t.contribution, t.cluster_map, t.district_map, t.scorecard)
 

@@ -20,6 +20,7 @@ DEFAULT_METRIC = "VOICE_CDR_RET_25"
 
 
 def site_offenders(spark: SparkSession, root: str) -> DataFrame:
+    """The national offender ranking over the whole history, worst average contribution first."""
     t = Tables(spark, root)
     return off.site_offenders(t.contribution, t.district_map)
 
@@ -45,15 +46,18 @@ def offender_json_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_metric_offenders(spark: SparkSession, root: str, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """The offender ranking for one metric (voice call retention by default), labelled."""
     t = Tables(spark, root)
     return off.site_offenders(t.contribution, t.district_map, metric=metric)
 
 
 def site_totals_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The level-blind offender ranking with vendor, as the older dashboard showed it."""
     return off.site_totals_all_levels(Tables(spark, root).contribution)
 
 
 def offender_severity(spark: SparkSession, root: str, criteria: str = "contribution") -> DataFrame:
+    """Each ranked site's share of the total damage and its severity grade."""
     t = Tables(spark, root)
     ranked = off.site_offenders(t.contribution, t.district_map, criteria=criteria)
     return off.with_severity(ranked, criteria).select(
@@ -72,15 +76,18 @@ def recent_national_offenders(contribution: DataFrame, as_of=AS_OF, limit: int =
 
 
 def national_offenders_recent(spark: SparkSession, root: str) -> DataFrame:
+    """The sites that hurt the national index most in the three days up to 2025-04-01, with severity."""
     return recent_national_offenders(Tables(spark, root).contribution)
 
 
 def worst_by_avg_failures(spark: SparkSession, root: str) -> DataFrame:
+    """The ranked site with the highest average failures."""
     t = Tables(spark, root)
     return off.worst_by_avg_failures(off.site_offenders(t.contribution))
 
 
 def submarket_offenders_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every submarket's offender ranking with severity, in one pass over the feed."""
     t = Tables(spark, root)
     return off.submarket_offenders_all(t.contribution, t.district_map)
 

@@ -13,4 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Every ``sql/<query>.sql`` file, keyed by query name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 
 def report_sections(parts: dict[str, DataFrame]) -> DataFrame:
+    """Union the parts as (section, row-as-JSON) records."""
     frames = [
         df.select(
             F.lit(name).alias("section"),

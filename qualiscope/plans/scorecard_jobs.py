@@ -14,34 +14,42 @@ AS_OF = dt.date(2025, 4, 1)
 
 
 def scorecard_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Every scorecard row with its impact recomputed from its value."""
     return sc.scorecard_impact(Tables(spark, root).scorecard)
 
 
 def market_impact_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty markets losing the most index points, with the loss per curve metric."""
     return sc.market_impact_ranking(Tables(spark, root).scorecard)
 
 
 def market_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Each market's daily metric values, impacts and day total."""
     return sc.market_detail(Tables(spark, root).scorecard)
 
 
 def metric_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean value and mean impact of each metric across markets."""
     return sc.metric_trend(Tables(spark, root).scorecard)
 
 
 def impact_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard totals: rows, markets, total impact, impact per row and per metric."""
     return sc.impact_summary(Tables(spark, root).scorecard)
 
 
 def worst_markets(spark: SparkSession, root: str) -> DataFrame:
+    """The five markets with the largest summed impact."""
     return sc.worst_markets(Tables(spark, root).scorecard)
 
 
 def scorecard_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Markets, metrics and labels, day range, row count and mean stored impact of the scorecard."""
     return sc.scorecard_profile(Tables(spark, root).scorecard)
 
 
 def named_metric_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Metric vault facts joined to their metric names."""
     t = Tables(spark, root)
     return sc.named_metric_facts(t.metric_facts, t.metric_dim)
 
@@ -53,9 +61,11 @@ def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vault_market_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The market impact ranking computed straight from the metric vault rollup."""
     t = Tables(spark, root)
     return sc.market_impact_ranking(sc.metric_rollup(t.metric_facts, t.metric_dim, AS_OF))
 
 
 def index_status_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market-level overall index, its targets and traffic-light colour, last 90 days."""
     return sc.index_status_series(Tables(spark, root).index_status, AS_OF)

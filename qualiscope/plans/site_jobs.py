@@ -20,6 +20,7 @@ AS_OF = dt.date(2025, 4, 1)
 
 
 def site_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily failure and contribution history of every site and metric at the national level."""
     return dd.site_daily(Tables(spark, root).contribution)
 
 
@@ -29,6 +30,7 @@ def site_daily_all_levels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_series_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and peak failures, points and metrics of every site's history."""
     return dd.site_series_stats(dd.site_daily(Tables(spark, root).contribution))
 
 
@@ -38,18 +40,22 @@ def stored_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_failure_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every site's zero-filled metric-by-day failure grid."""
     return dd.site_failure_grid(stored_daily(spark, root))
 
 
 def site_failure_change(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day change of every site's grid, with percent change and direction."""
     return dd.site_failure_change(dd.site_failure_grid(stored_daily(spark, root)))
 
 
 def site_day_total(spark: SparkSession, root: str) -> DataFrame:
+    """Every site's total failures per grid day."""
     return dd.site_day_total(dd.site_failure_grid(stored_daily(spark, root)))
 
 
 def site_top_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's two metrics with the highest mean daily failures."""
     return dd.site_top_metrics(dd.site_daily(Tables(spark, root).contribution))
 
 
@@ -74,10 +80,12 @@ def site_report(contribution: DataFrame, site: str | None = None, start=None, en
 
 
 def site_detail_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole drill-down of every site as one sectioned result."""
     return site_report(Tables(spark, root).contribution)
 
 
 def top_offender_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Daily history of every site in the offender ranking, carrying its rank."""
     t = Tables(spark, root)
     ranked = off.site_offenders(t.contribution, t.district_map)
     return dd.top_offender_histories(dd.site_daily(t.contribution), ranked)
@@ -89,18 +97,22 @@ def _trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_actual_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quality-index actuals of the ranked sites, dated by each site's first period."""
     return _trend(spark, root)
 
 
 def market_actual_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and latest score, metrics and points of the market actual trend."""
     return mk.market_actual_stats(_trend(spark, root))
 
 
 def market_actual_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Metric-by-day grid of the market actual trend, gaps left empty."""
     return mk.market_actual_grid(_trend(spark, root))
 
 
 def failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """National failure counts and buckets for the three days up to 2025-04-01."""
     return sm.failure_summary(Tables(spark, root).contribution, AS_OF)
 
 
@@ -110,14 +122,17 @@ def failure_summary_all_levels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_summary_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The national failure summary over the whole history, sites counted with a sketch."""
     return sm.failure_summary_approx(Tables(spark, root).contribution)
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness probe of the feed: total and recent rows, first and last period start."""
     return sm.table_profile(Tables(spark, root).contribution)
 
 
 def top_contribution_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The five raw catalog rows with the largest index contribution."""
     return sm.top_contribution_rows(Tables(spark, root).contribution)
 
 
@@ -127,6 +142,7 @@ def contribution_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def offender_report_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Compact display labels of the ranked sites' failures and contribution."""
     t = Tables(spark, root)
     return rp.offender_report_labels(off.site_offenders(t.contribution, t.district_map))
 

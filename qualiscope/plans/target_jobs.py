@@ -21,34 +21,42 @@ def _weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Level-3 weekly targets of the twelve weeks up to 2025-04-01, with geography and week labels."""
     return _weekly(spark, root)
 
 
 def targets_latest_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly targets of the twelve weeks up to the newest target week of the table."""
     return tg.targets_latest_weeks(Tables(spark, root).targets)
 
 
 def target_series_default(spark: SparkSession, root: str) -> DataFrame:
+    """Each submarket's default target series: the first that is not an overall score."""
     return tg.target_series_default(_weekly(spark, root))
 
 
 def target_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Current week, mean green target of the default series, points and series."""
     return tg.target_stats(_weekly(spark, root))
 
 
 def overall_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, the green, yellow and year-over-year targets of the two overall scores."""
     return tg.overall_targets(_weekly(spark, root))
 
 
 def latest_overall_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The target panel of the latest week; zero reads as missing."""
     return tg.latest_overall_targets(tg.overall_targets(_weekly(spark, root)))
 
 
 def target_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Series-by-week grid of the six target values, gaps left empty."""
     return tg.target_grid(_weekly(spark, root))
 
 
 def geo_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Region, area and submarket hierarchy from the target reporting keys."""
     return tg.geo_hierarchy(Tables(spark, root).targets)
 
 
@@ -86,5 +94,6 @@ def market_page(
 
 
 def market_targets_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole market page of every submarket as one sectioned result."""
     t = Tables(spark, root)
     return market_page(t.targets, t.contribution, t.district_map)
