@@ -138,7 +138,8 @@ def top_contribution_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def contribution_clean(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned feed as a table under the shared work folder and read it back."""
-    return stored_copy(sm.contribution_clean(Tables(spark, root).contribution), "contribution_clean")
+    # Laid out by the parsed level, so level-filtered readers skip the other levels' files.
+    return stored_copy(sm.contribution_clean(Tables(spark, root).contribution), "contribution_clean", ["level"])
 
 
 def offender_report_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -53,18 +53,20 @@ def write_json_records(df: DataFrame, path: str) -> str:
     return path
 
 
-def stored_copy(df: DataFrame, name: str) -> DataFrame:
+def stored_copy(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once under the shared work folder and read it back.
 
     Used where several results derive from one intermediate: each result
     then scans the stored copy instead of recomputing the intermediate from
     the raw feed (differently pruned branches of one plan cannot share their
     shuffles).  It also cuts the lineage, so a lost executor never forces a
-    rerun from the raw feed.
+    rerun from the raw feed.  ``partition_by`` names low-cardinality columns
+    to lay the copy out by, so readers filtering on them skip whole folders.
     """
     from qualiscope.session import new_output_path
 
     spark = df.sparkSession
-    path = write_table(df, new_output_path(spark, name))
-    # The schema is known, so reading back needs no footer inference.
-    return spark.read.schema(df.schema).parquet(path)
+    path = write_table(df, new_output_path(spark, name), partition_by)
+    # The schema is known, so reading back needs no footer inference; the
+    # select restores the column order that partitioning moves.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

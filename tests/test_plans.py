@@ -108,3 +108,10 @@ def test_top_groups_limit_each_task_before_the_single_partition(spark, smallest)
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
     final = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line)
     assert any("SinglePartition" in line for line in lines[final:partial]), "\n".join(lines)
+
+
+def test_cleaned_feed_prunes_by_level(spark, smallest):
+    from pyspark.sql import functions as F
+
+    plan = formatted_plan(site_jobs.contribution_clean(spark, smallest).filter(F.col("level") == 0))
+    assert re.search(r"PartitionFilters: \[[^\]]*level", plan), plan
