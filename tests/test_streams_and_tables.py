@@ -70,8 +70,9 @@ def test_contribution_stream_appends_each_row_once(spark, sf001):
     halves[1].write.parquet(os.path.join(inbox, "b"))
     run()
     run()
-    got = spark.read.parquet(table)
+    got = cc.read_contribution_clean(spark, table)
     expected = summaries.contribution_clean(source)
+    assert got.columns == expected.columns
     assert got.count() == source.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
 
