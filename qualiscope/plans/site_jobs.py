@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qualiscope.operators import drilldown as dd
 from qualiscope.operators import markets as mk
@@ -85,10 +86,16 @@ def site_detail_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_offender_histories(spark: SparkSession, root: str) -> DataFrame:
-    """Daily history of every site in the offender ranking, carrying its rank."""
+    """Daily history of every site in the offender ranking, carrying its rank.
+
+    The feed is cut to the ranked sites (at most the ranking limit, so their
+    ids are broadcast) before the daily history is aggregated, so the
+    history shuffle carries only those sites' rows.
+    """
     t = Tables(spark, root)
     ranked = off.site_offenders(t.contribution, t.district_map)
-    return dd.top_offender_histories(dd.site_daily(t.contribution), ranked)
+    rows = t.contribution.join(F.broadcast(ranked.select("site_id")), ["site_id"], "left_semi")
+    return dd.top_offender_histories(dd.site_daily(rows), ranked)
 
 
 def _trend(spark: SparkSession, root: str) -> DataFrame:

@@ -115,3 +115,11 @@ def test_cleaned_feed_prunes_by_level(spark, smallest):
 
     plan = formatted_plan(site_jobs.contribution_clean(spark, smallest).filter(F.col("level") == 0))
     assert re.search(r"PartitionFilters: \[[^\]]*level", plan), plan
+
+
+def test_offender_histories_cut_the_feed_before_aggregating(spark, smallest):
+    lines = plan_text(site_jobs.top_offender_histories(spark, smallest)).splitlines()
+    semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    daily = next(i for i, line in enumerate(lines) if "HashAggregate(keys=[site_id" in line and "metric" in line)
+    # Top-down plan text: the daily aggregate sits above the semi-join that cuts the feed.
+    assert daily < semi, "\n".join(lines)
