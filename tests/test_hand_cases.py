@@ -297,3 +297,22 @@ def test_cluster_options_fall_back_to_every_observed_cluster(spark):
     cmap = spark.createDataFrame([(" SUB A ", "CLX"), ("SUB A", " "), (None, "CLY")], SCHEMAS["cluster_map"])
     got = {(r.submarket, r.cluster, r.mapped) for r in lookups.cluster_options(feed, cmap).collect()}
     assert got == {("SUB A", "CLX", True), ("SUB B", "CL1", False), ("SUB B", "CL9", False)}
+
+
+def test_summaries_of_nothing(spark):
+    from qualiscope.operators import markets, scorecard
+
+    none = spark.createDataFrame([], SCHEMAS["contribution"])
+    exact = summaries.failure_summary(none).first()
+    assert tuple(exact) == (0, 0, 0.0, 0.0, 0.0, 0, 0, 0, 0)
+    assert tuple(summaries.failure_summary_approx(none).first()) == (0, 0, 0.0, 0.0, 0.0, 0, 0, 0, 0)
+    cards = spark.createDataFrame([], SCHEMAS["scorecard"])
+    totals = scorecard.impact_summary(cards).first()
+    assert (totals.total_records, totals.total_markets, totals.total_impact, totals.avg_impact_per_record) == (0, 0, 0.0, 0.0)
+    trend = spark.createDataFrame([], "day date, metric string, value double, count bigint")
+    stats = markets.market_actual_stats(trend).first()
+    assert (stats.avg_score, stats.latest_score, stats.metric_count, stats.point_count) == (None, None, 0, 0)
+    base = spark.createDataFrame([], "cell string, dl_bearer_mbps double, ul_bearer_mbps double")
+    summary = cells.throughput_summary(base).first()
+    assert tuple(summary) == (0, 0, None, None)
+    assert offenders.site_offenders(none).count() == 0
