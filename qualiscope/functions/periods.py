@@ -45,14 +45,24 @@ def week_label(day) -> Column:
     return F.format_string("%04d-W%02d", F.year(d), week)
 
 
+def local_timestamp(value: dt.datetime) -> Column:
+    """A zone-less (timestamp_ntz) literal for a wall-clock date and time.
+
+    Built from text, so neither the Python process's time zone nor the
+    session's enters the value; the cast of a literal folds to a literal,
+    so comparisons with it still reach the Parquet scan.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def day_start(value) -> Column:
     """Midnight of a date as a zone-less timestamp literal."""
-    return F.lit(dt.datetime.combine(as_date(value), dt.time()))
+    return local_timestamp(dt.datetime.combine(as_date(value), dt.time()))
 
 
 def day_last_second(value) -> Column:
     """23:59:59 of a date as a zone-less timestamp literal."""
-    return F.lit(dt.datetime.combine(as_date(value), dt.time(23, 59, 59)))
+    return local_timestamp(dt.datetime.combine(as_date(value), dt.time(23, 59, 59)))
 
 
 def as_date(value) -> dt.date:

@@ -316,3 +316,20 @@ def test_summaries_of_nothing(spark):
     summary = cells.throughput_summary(base).first()
     assert tuple(summary) == (0, 0, None, None)
     assert offenders.site_offenders(none).count() == 0
+
+
+def test_period_bounds_ignore_time_zones(spark):
+    from qualiscope.functions.periods import day_last_second, day_start
+
+    # Made-up rows right at the bounds, read in a session whose zone is far from UTC.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2025, 3, 30, 0, 0, 0),), (dt.datetime(2025, 3, 29, 23, 59, 59),), (dt.datetime(2025, 4, 1, 23, 59, 59),)],
+            "ts timestamp_ntz",
+        )
+        kept = df.filter((F.col("ts") >= day_start("2025-03-30")) & (F.col("ts") <= day_last_second("2025-04-01")))
+        assert sorted(r.ts for r in kept.collect()) == [dt.datetime(2025, 3, 30), dt.datetime(2025, 4, 1, 23, 59, 59)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

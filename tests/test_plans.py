@@ -123,3 +123,9 @@ def test_offender_histories_cut_the_feed_before_aggregating(spark, smallest):
     daily = next(i for i, line in enumerate(lines) if "HashAggregate(keys=[site_id" in line and "metric" in line)
     # Top-down plan text: the daily aggregate sits above the semi-join that cuts the feed.
     assert daily < semi, "\n".join(lines)
+
+
+def test_period_bounds_reach_the_scan(spark, smallest):
+    plan = formatted_plan(offender_jobs.national_offenders_recent(spark, smallest))
+    assert "GreaterThanOrEqual(period_start,2025-03-30T00:00)" in plan
+    assert "LessThanOrEqual(period_end,2025-04-01T23:59:59)" in plan
