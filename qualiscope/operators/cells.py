@@ -242,7 +242,8 @@ def band_imbalance(cells: DataFrame, top: int = 10) -> DataFrame:
         # Quietest band: smallest volume, then smallest band name.
         F.min_by(F.struct("band", "cell"), F.struct(F.col("volume"), F.col("band"))).over(w).alias("_min"),
     ).filter(F.col("band_count") >= 2)
-    ranked = top_groups(stats.withColumn("delta", F.col("max_vol") - F.col("min_vol")), g, F.col("delta").desc_nulls_last(), top)
+    stats = stats.withColumn("delta", F.col("max_vol") - F.col("min_vol"))
+    ranked = top_groups(stats, g, F.col("delta").desc_nulls_last(), top)
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "node", "face", "sector", "band", "cell", "volume", "band_count",
         "max_vol", "min_vol", "avg_vol", "delta",
@@ -267,7 +268,8 @@ def _load_balance(members: DataFrame, group: list[str], count_name: str, top: in
         F.avg("vol").over(w).alias("avg_vol"),
         F.sum("vol").over(w).alias("total_vol"),
     ).filter(F.col(count_name) >= 2)
-    ranked = top_groups(stats.withColumn("delta", F.col("max_vol") - F.col("min_vol")), group, F.col("delta").desc_nulls_last(), top)
+    stats = stats.withColumn("delta", F.col("max_vol") - F.col("min_vol"))
+    ranked = top_groups(stats, group, F.col("delta").desc_nulls_last(), top)
     return ranked.withColumns(
         {
             "rank": F.col("rank").cast("int"),
