@@ -63,11 +63,12 @@ def site_top_metrics(spark: SparkSession, root: str) -> DataFrame:
 def site_report(contribution: DataFrame, site: str | None = None, start=None, end=None, active=None) -> DataFrame:
     """The whole drill-down of one site (or every site) as one sectioned result.
 
-    The daily history is computed from the feed once and stored; every
-    section reads the stored copy.
+    The daily history is computed from the feed once and stored, and so is
+    the zero-filled grid built from it, which three sections read (the grid
+    itself, day-over-day change and day totals).
     """
     daily = stored_copy(dd.site_daily(contribution, site=site, start=start, end=end), "site_daily")
-    grid = dd.site_failure_grid(daily)
+    grid = stored_copy(dd.site_failure_grid(daily), "site_grid")
     return report_sections(
         {
             "daily": daily,
