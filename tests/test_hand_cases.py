@@ -333,3 +333,18 @@ def test_period_bounds_ignore_time_zones(spark):
         assert sorted(r.ts for r in kept.collect()) == [dt.datetime(2025, 3, 30), dt.datetime(2025, 4, 1, 23, 59, 59)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_district_choice_as_a_dataframe(spark):
+    day = dt.date(2025, 3, 31)
+    rows = contribution(spark, [(s, "VOICE_CDR_RET_25", "3-Submarket", day, 1.0, 1.0) for s in ("S1", "S2", "S3", "S4")])
+    dmap = spark.createDataFrame(
+        [("SUB A", 1, "S1", "North"), ("SUB A", 2, "S2", "South"), ("SUB B", 1, "S3", "North")], SCHEMAS["district_map"]
+    )
+    # Districts are matched within their own submarket, after trimming the choice.
+    choice = spark.createDataFrame([("SUB A", " North "), ("SUB B", "North")], "submarket string, district string")
+    kept = {r.site_id for r in lookups.sites_in_district_choice(rows, dmap, choice).collect()}
+    assert kept == {"S1", "S3"}
+    nothing = spark.createDataFrame([("SUB A", "West")], "submarket string, district string")
+    assert lookups.sites_in_district_choice(rows, dmap, nothing).count() == 4
+    assert lookups.sites_in_district_choice(rows, dmap, nothing, strict=True).count() == 0

@@ -129,3 +129,9 @@ def test_period_bounds_reach_the_scan(spark, smallest):
     plan = formatted_plan(offender_jobs.national_offenders_recent(spark, smallest))
     assert "GreaterThanOrEqual(period_start,2025-03-30T00:00)" in plan
     assert "LessThanOrEqual(period_end,2025-04-01T23:59:59)" in plan
+
+
+def test_lookups_are_broadcast(spark, smallest):
+    for job in (offender_jobs.site_offenders, lookup_jobs.site_districts, scorecard_jobs.named_metric_facts):
+        plan = plan_text(job(spark, smallest))
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, job.__name__
