@@ -42,6 +42,11 @@ def cell_throughput(spark: SparkSession, root: str) -> DataFrame:
     return base(spark, root)
 
 
+def cell_throughput_band_77(spark: SparkSession, root: str) -> DataFrame:
+    """The cell base with 'Band 77' chosen, which also selects the CBand and DOD carriers."""
+    return base(spark, root, bands=["Band 77"])
+
+
 def cell_radio_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Face, sector and band parsed from every distinct cell name."""
     return c.cell_radio_attributes(Tables(spark, root).cell_counters)
