@@ -348,3 +348,18 @@ def test_district_choice_as_a_dataframe(spark):
     nothing = spark.createDataFrame([("SUB A", "West")], "submarket string, district string")
     assert lookups.sites_in_district_choice(rows, dmap, nothing).count() == 4
     assert lookups.sites_in_district_choice(rows, dmap, nothing, strict=True).count() == 0
+
+
+def test_metric_by_code_or_label(spark):
+    day = dt.date(2025, 3, 31)
+    rows = contribution(spark, [
+        ("S1", "VOICE_CDR_RET_25", "0-National", day, 1.0, -2.0),
+        ("S1", "ALLRAT_DDR_25", "0-National", day, 9.0, -9.0),
+        ("S2", "VOICE_CDR_RET_25", "0-National", day, 2.0, -1.0),
+    ])
+    by_code = offenders.site_offenders(rows, metric="VOICE_CDR_RET_25").orderBy("rank").collect()
+    by_label = offenders.site_offenders(rows, metric="V-CDR").orderBy("rank").collect()
+    assert [(r.site_id, r.metric, r.total_contribution) for r in by_code] == [("S1", "V-CDR", -2.0), ("S2", "V-CDR", -1.0)]
+    assert by_label == by_code
+    assert offenders.site_offenders(rows, metric="voice_cdr_ret_25").count() == 0
+    assert offenders.site_offenders(rows, metric="Nothing").count() == 0
