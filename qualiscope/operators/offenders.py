@@ -165,7 +165,8 @@ def site_offenders(
     else:
         ranked = ranked.withColumn("metric", lookup_or_self(catalog, "metric"))
     if district_map is not None:
-        ranked = attach_district(ranked, district_map)
+        # At most ``limit`` ranked sites: their keys are broadcast to cut the district lines.
+        ranked = attach_district(ranked, district_map, rows_bounded=True)
     else:
         ranked = ranked.withColumn("district", F.lit(None).cast("string"))
     return ranked.select(*OFFENDER_COLUMNS)
