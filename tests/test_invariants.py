@@ -134,3 +134,17 @@ def test_vendor_layout_round_trip_on_odd_rows(spark):
     got = back.collect()
     assert_same_rows(got, rows.collect(), VENDOR_EXPORT_COLUMNS)
     assert {r.aggregation_type for r in got} == {"All Metrics"} and {r.district for r in got} == {"-"}
+
+
+def test_snapshots_equal_the_single_day_ranking(spark, sf001):
+    from qualiscope.operators import snapshots
+    from qualiscope.plans.offender_jobs import recent_national_offenders
+
+    feed = Tables(spark, sf001).contribution
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "snapshots")
+    written = snapshots.backfill_snapshots(feed, path)
+    stored = snapshots.read_snapshots(spark, path)
+    for day in (written[2], written[len(written) // 2], written[-1]):
+        got = stored.filter(F.col("as_of") == F.lit(day)).drop("as_of")
+        want = recent_national_offenders(feed, as_of=day)
+        assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns)
