@@ -148,3 +148,13 @@ def test_snapshots_equal_the_single_day_ranking(spark, sf001):
         got = stored.filter(F.col("as_of") == F.lit(day)).drop("as_of")
         want = recent_national_offenders(feed, as_of=day)
         assert_same_rows(got.collect(), want.select(*got.columns).collect(), got.columns)
+
+
+def test_every_submarket_ranking_equals_the_single_submarket_one(spark, sf001):
+    t = Tables(spark, sf001)
+    everything = offenders.submarket_offenders_all(t.contribution, t.district_map)
+    counts = everything.groupBy("submarket").count().orderBy(F.desc("count"), "submarket").collect()
+    for submarket in (counts[0].submarket, counts[-1].submarket):
+        got = everything.filter(F.col("submarket") == submarket).drop("submarket")
+        single = offenders.with_severity(offenders.site_offenders(t.contribution, t.district_map, submarket=submarket))
+        assert_same_rows(got.collect(), single.select(*got.columns).collect(), got.columns)
