@@ -1,5 +1,7 @@
 """Each section of a page report, read back out of it, equals the job that computes that part alone."""
 
+import os
+
 import pytest
 
 from qualiscope.plans import cell_jobs, lookup_jobs, site_jobs, target_jobs
@@ -49,13 +51,15 @@ REPORTS = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("report", list(REPORTS), ids=lambda f: f.__name__)
-def test_sections_equal_their_jobs(spark, sf001, report):
-    result = report(spark, sf001)
+def test_sections_equal_their_jobs(spark, report, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    result = report(spark, folder)
     names = {r.section for r in result.select("section").distinct().collect()}
     assert set(REPORTS[report]) <= names
     for name, job in REPORTS[report].items():
-        alone = job(spark, sf001)
+        alone = job(spark, folder)
         part = section(result, name, alone.schema)
         assert part.columns == alone.columns, name
         assert_same_rows(part.collect(), alone.collect(), f"{report.__name__}.{name}")
