@@ -2,8 +2,9 @@
 
 Every day D of the history gets the ranking that would have been shown with
 ``as_of = D``: rows whose period starts on or after D - 2 and ends by
-D 23:59:59.  A daily row belongs to at most three such windows, so each row
-is fanned out to the days it counts for and all snapshots are ranked in one
+D 23:59:59.  A daily row belongs to at most three such windows, so rows are
+folded into partial sums per site, start and end day, those partials are
+fanned out to the days they count for, and all snapshots are ranked in one
 grouped pass (a per-day window limit), instead of one job per day.
 
 Snapshots are appended to a table partitioned by ``as_of`` and ``run``.  A
@@ -40,24 +41,41 @@ def history_days(contribution: DataFrame) -> DataFrame:
 
 
 def snapshot_days(contribution: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """National catalog rows, each repeated once per snapshot day it belongs to."""
+    """Additive partial totals of the national catalog rows, repeated once per snapshot day they belong to.
+
+    Rows with the same site, start day and effective end day count for
+    exactly the same snapshot days, so they are first folded into one row
+    of sums and counts (a map-side-combined hash aggregate, one row per
+    site and day for daily data instead of one per metric); only those
+    partials are fanned out to their days.
+    """
     rows = contribution.filter(
         at_level("focus_level", LEVEL_NATIONAL) & F.col("metric").isin(list(SITE_CATALOG))
         & F.col("period_start").isNotNull() & F.col("period_end").isNotNull()
     )
-    start_day = F.to_date("period_start")
     end_day = F.to_date("period_end")
     # period_end <= D 23:59:59 holds from the end's own day unless the end lies
     # in the last fraction of a second of its day.
     in_last_second = F.date_format("period_end", "HH:mm:ss.SSSSSS") > F.lit("23:59:59.000000")
-    first = F.greatest(F.when(in_last_second, F.date_add(end_day, 1)).otherwise(end_day), F.col("_first"))
-    last = F.least(F.date_add(start_day, 2), F.col("_last"))
+    partials = rows.groupBy(
+        "site_id",
+        F.to_date("period_start").alias("_start"),
+        F.when(in_last_second, F.date_add(end_day, 1)).otherwise(end_day).alias("_end"),
+    ).agg(
+        F.sum("extra_failures").alias("_f_sum"),
+        F.count("extra_failures").alias("_f_n"),
+        F.sum("idx_contr").alias("_c_sum"),
+        F.count("idx_contr").alias("_c_n"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    first = F.greatest(F.col("_end"), F.col("_first"))
+    last = F.least(F.date_add(F.col("_start"), 2), F.col("_last"))
     # The bounds are one row, so broadcasting them is always safe.
-    bounded = rows.crossJoin(F.broadcast(days if days is not None else history_days(contribution)))
+    bounded = partials.crossJoin(F.broadcast(days if days is not None else history_days(contribution)))
     fanned = bounded.withColumn(
         "as_of", F.explode(F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>")))
     )
-    return fanned.drop("_first", "_last")
+    return fanned.drop("_first", "_last", "_start", "_end")
 
 
 def offender_snapshots(
@@ -66,11 +84,15 @@ def offender_snapshots(
     """The three-day national ranking with severity for every day of the history."""
     fanned = snapshot_days(contribution, days)
     totals = fanned.groupBy("as_of", "site_id").agg(
-        F.avg("extra_failures").alias("avg_failures"),
-        F.sum("extra_failures").alias("total_failures"),
-        F.avg("idx_contr").alias("avg_contribution"),
-        F.sum("idx_contr").alias("total_contribution"),
-        F.count(F.lit(1)).alias("record_count"),
+        F.sum("_f_sum").alias("total_failures"),
+        F.sum("_f_n").alias("_f_n"),
+        F.sum("_c_sum").alias("total_contribution"),
+        F.sum("_c_n").alias("_c_n"),
+        F.sum("_rows").cast("long").alias("record_count"),
+    ).select(
+        "as_of", "site_id", "total_failures", "total_contribution", "record_count",
+        F.when(F.col("_f_n") > 0, F.col("total_failures") / F.col("_f_n")).alias("avg_failures"),
+        F.when(F.col("_c_n") > 0, F.col("total_contribution") / F.col("_c_n")).alias("avg_contribution"),
     )
     ranked = clean_offender_measures(offenders_by_group(totals, ["as_of"], "contribution", limit))
     return with_severity(ranked, "contribution", cuts, partition_by=["as_of"]).select(*SNAPSHOT_COLUMNS)
