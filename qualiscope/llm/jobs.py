@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualiscope.llm import decontamination, language, ngram_join, quality
+from qualiscope.llm import decontamination, language, neighbours, ngram_join, packing, quality, warc
+
+from qualiscope.session import new_output_path
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -53,3 +55,28 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    return packing.pack_documents(read(spark, root, "documents"), capacity=4096, end_token=1)
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page as WARC and list the records found on reading the archive back."""
+    pages = read(spark, root, "pages")
+    folder = new_output_path(spark, "page-archive")
+    warc.write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_archives(spark, folder, payload=False).select(
+        F.col("key").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
+    return neighbours.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
