@@ -5,11 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualiscope.llm import decontamination, language, neighbours, ngram_join, packing, quality, warc
+from qualiscope.llm import (
+    decontamination,
+    language,
+    neighbours,
+    ngram_join,
+    packing,
+    perspectives,
+    quality,
+    sharding,
+    url_filter,
+    warc,
+)
 
 from qualiscope.session import new_output_path
 
 
+# Which parts of the web the page filter takes or leaves without looking further.
+PAGE_RULES = [
+    url_filter.Rule("net", "/", block=True),
+    url_filter.Rule("example.net", "/en/", block=False),
+    url_filter.Rule("example.com", "/de/", block=True),
+    url_filter.Rule("org", "/fr/", block=False),
+]
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
@@ -80,3 +100,21 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
     return neighbours.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as a chat training text, once from each participant's side."""
+    return perspectives.rotate_perspectives(read(spark, root, "conversations"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document among 40, and its shard if there were one more."""
+    tree = sharding.even_tree(40)
+    placed = sharding.assign_shards(read(spark, root, "documents"), tree, sharding.add_shard(tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to take, by their URLs."""
+    judged = url_filter.judge_urls(read(spark, root, "pages").select("page_id", "url"), PAGE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template")

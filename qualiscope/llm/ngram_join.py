@@ -319,3 +319,16 @@ def near_duplicate_groups(
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc")))
         .select(F.col("doc").alias(id_col), "n_shingles", "component_id")
     )
+
+
+def keep_one_per_group(docs: DataFrame, groups: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
+    """The documents without those that have a near-duplicate with a smaller id.
+
+    ``groups`` is the result of ``near_duplicate_groups``.  Rows with equal ids
+    are one document, and stay or go together; rows without an id stay.
+    """
+    extra = groups.filter(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("extra")).distinct()
+    extra = stored(extra, "near-duplicates")
+    if extra.count() <= BROADCAST_IDS:
+        extra = F.broadcast(extra)
+    return docs.join(extra, docs[id_col] == F.col("extra"), "left_anti")
