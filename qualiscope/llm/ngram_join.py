@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,6 +28,10 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 TILE_SETS = 1000
 TILE_SHINGLES = 2_000_000
 
+# Sets that may link through others are compared all with all up to this many
+# parts of a tile's size, beyond that only where they share a sketch block.
+WHOLE_PARTS = 16
+
 # Up to this many ids are sent to every task to pick out the texts to compare;
 # more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -231,6 +235,29 @@ def candidate_groups(docs: DataFrame, *, text_col: str, size: int, threshold: Th
     return members.select("group", "set_id").distinct()
 
 
+def _tiles(by) -> Column:
+    """How many parts of a tile's size the sets of each group make."""
+    shingles, sets = F.sum("n_shingles").over(by) / F.lit(TILE_SHINGLES), F.count(F.lit(1)).over(by) / F.lit(TILE_SETS)
+    return F.greatest(F.ceil(shingles), F.ceil(sets)).cast("int")
+
+
+def merge_groups(groups: DataFrame) -> DataFrame:
+    """Join groups that overlap, unless that makes them too large.
+
+    The sketches of near copies meet in many groups with about the same
+    members.  Merged, each set is sent to one comparison instead of many.
+    Takes and returns ``group``, ``set_id`` and ``n_shingles``.
+    """
+    first = groups.groupBy("group").agg(F.min("set_id").alias("first"))
+    roots = connected_components(groups.join(first, "group"), "set_id", "first")
+    sets = groups.select("set_id", "n_shingles").distinct()
+    sets = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+    sets = stored(sets.withColumn("tiles", _tiles(Window.partitionBy("root"))), "ngram-join-families")
+    whole = sets.filter(F.col("tiles") <= WHOLE_PARTS).select(F.col("root").alias("group"), "set_id", "n_shingles")
+    large = sets.filter(F.col("tiles") > WHOLE_PARTS).select("set_id")
+    return whole.union(groups.join(large, "set_id").select("group", "set_id", "n_shingles"))
+
+
 def set_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, *, id_col, text_col, size, threshold) -> DataFrame:
     """Links ``a``, ``b`` between set ids that connect what the threshold links."""
     chosen = classes.groupBy("set_id").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("n_shingles"))
@@ -249,15 +276,8 @@ def set_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, *, id_col,
 
     shingled = texts.mapInArrow(sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
-    by_group = Window.partitionBy("group")
-    tiled = groups.join(chosen.select("set_id", "n_shingles"), "set_id")
-    tiled = tiled.withColumn(
-        "tiles",
-        F.greatest(
-            F.ceil(F.sum("n_shingles").over(by_group) / F.lit(TILE_SHINGLES)),
-            F.ceil(F.count(F.lit(1)).over(by_group) / F.lit(TILE_SETS)),
-        ).cast("int"),
-    )
+    tiled = merge_groups(stored(groups.join(chosen.select("set_id", "n_shingles"), "set_id"), "ngram-join-groups"))
+    tiled = tiled.withColumn("tiles", _tiles(Window.partitionBy("group")))
     tiled = tiled.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("tiles")).cast("int"))
     # A large group's parts are compared two by two, each pair of parts in a tile of its own.
     other = F.explode(F.expr("filter(sequence(0, tiles - 1), x -> tiles = 1 or x != part)"))
