@@ -108,10 +108,10 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.parts(words, first, slots)[0], -30, 30)))
 
 
-def train(rows: list, rank: int, steps: int, rate: float, penalty: float, seed: int = 7) -> FactorisationMachine:
+def train(rows: list, columns: int, rank: int, steps: int, rate: float, penalty: float, seed: int = 7) -> FactorisationMachine:
     """Fit by AdaGrad on (word slots, structure slots, label) rows, 256 of them a step."""
     random = np.random.default_rng(seed)
-    width = WORD_SLOTS + BINS * (len(rows[0][1]) if rows else 0)
+    width = WORD_SLOTS + BINS * columns
     good = np.mean([r[2] for r in rows]) if rows else 0.5
     bias = float(np.log((good + 0.01) / (1.01 - good)))
     model = FactorisationMachine(bias, np.zeros(width), random.normal(0, 0.02, (width, rank)))
@@ -198,7 +198,7 @@ def fit_quality_model(
         for w, s, y in zip(found["words"], found["slots"], found["label"].to_pylist())
     ]
     rows.sort(key=lambda r: (len(r[0]), r[0].tobytes(), r[2]))  # the same order whatever task was first
-    return train(rows, rank, steps, rate, penalty)
+    return train(rows, len(STRUCTURE) + len(metadata), rank, steps, rate, penalty)
 
 
 def score_quality(
