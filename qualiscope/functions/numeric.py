@@ -13,9 +13,8 @@ from qualiscope.functions.util import col_of
 
 _INF = float("inf")
 
-# Beyond this magnitude a double has no fractional digits left to round, and
-# floor() would overflow a long.
-_ROUND_LIMIT = 1e15
+# From 2**52 on a double has no fractional digits left to round.
+_ROUND_LIMIT = float(1 << 52)
 
 
 def is_finite(c) -> Column:

@@ -16,6 +16,7 @@ from qualiscope.functions import radio
 from qualiscope.functions.numeric import ratio_or_zero, round_half_up
 from qualiscope.functions.periods import day_start
 from qualiscope.operators.aggregates import keyed_totals
+from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import COUNTER_PAIRS, DUAL_PAIRS
 
 KEYS = ["ts", "node", "cell"]
@@ -335,13 +336,14 @@ def dense_grid(values: DataFrame, group: list[str], axis_a: str, axis_b: str, me
 
     Axes are deduplicated per group before they are paired, so the pairing
     is an equi-join on the group key whose output is exactly the grid.
-    Missing cells are left null for the caller to fill.  ``values`` is read
-    three times (cells and both axes), so callers pass a stored or cheap
-    input rather than one computed from a raw feed.
+    Missing cells are left null for the caller to fill.  The grouped values
+    hold the same axes as the input and are far fewer, so they are stored and
+    read for the cells and both axes, and ``values`` is read once.
     """
     cells = values.groupBy(*group, axis_a, axis_b).agg(*[m.alias(k) for k, m in measures.items()])
-    a = values.select(*group, axis_a).distinct()
-    b = values.select(*group, axis_b).distinct()
+    cells = stored_copy(cells, "grid_values")
+    a = cells.select(*group, axis_a).distinct()
+    b = cells.select(*group, axis_b).distinct()
     axes = a.join(b, group, "inner") if group else a.crossJoin(b)
     return axes.join(cells, [*group, axis_a, axis_b], "left")
 

@@ -66,6 +66,7 @@ def site_series_stats(daily: DataFrame, active: list[str] | None = None) -> Data
     """Mean and peak failures, points and metrics per site over the active labels.
 
     One aggregate per site; a site whose rows are all inactive gets zeros.
+    Given ``active`` labels are all counted as shown, also those a site lacks.
     """
     on = F.lit(True) if active is None else F.col("metric_label").isin(list(active))
     failures = F.when(on, F.col("avg_failures"))
@@ -73,7 +74,7 @@ def site_series_stats(daily: DataFrame, active: list[str] | None = None) -> Data
         F.avg(failures).alias("avg_failures"),
         F.max(failures).alias("peak_failures"),
         F.count_if(on).alias("point_count"),
-        F.countDistinct(F.when(on, F.col("metric_label"))).alias("metric_count"),
+        (F.countDistinct("metric_label") if active is None else F.lit(len(set(active)))).alias("metric_count"),
     )
     return stats.select(
         "site_id",
@@ -134,11 +135,8 @@ def site_top_metrics(daily: DataFrame, k: int = 2) -> DataFrame:
 
 
 def top_offender_histories(daily: DataFrame, offenders: DataFrame) -> DataFrame:
-    """Daily history of every ranked offender, carrying its rank.
-
-    The offender list is bounded by the ranking limit, so it is broadcast.
-    """
+    """Daily history of every ranked offender, carrying its rank."""
     ranks = offenders.select("site_id", "rank")
-    return daily.join(F.broadcast(ranks), ["site_id"], "inner").select(
+    return daily.join(ranks, ["site_id"], "inner").select(
         "rank", "site_id", "metric", "day", "avg_failures", "avg_contribution", "metric_label"
     )

@@ -57,23 +57,13 @@ def site_districts(contribution: DataFrame, district_map: DataFrame) -> DataFram
     return attach_district(sites, district_map)
 
 
-def attach_district(rows: DataFrame, district_map: DataFrame, rows_bounded: bool = False) -> DataFrame:
+def attach_district(rows: DataFrame, district_map: DataFrame) -> DataFrame:
     """Add district and has_map to rows keyed by (site_id, submarket).
 
-    With ``rows_bounded`` (the rows are a ranking cut to its limit) their
-    keys are broadcast to keep only the district lines of those sites before
-    the last-line-wins lookup is built; every line of a kept site stays, so
-    the lookup values are the same.
+    ``rows`` is used once, so a ranking is not computed a second time to cut
+    the district lines to its sites.
     """
-    lines = district_map
-    if rows_bounded:
-        wanted = rows.select(F.col("submarket").alias("_sub"), F.col("site_id").alias("_site")).distinct()
-        lines = district_map.join(
-            F.broadcast(wanted),
-            (district_map["submarket"] == F.col("_sub")) & (strip_space(district_map["site_id"]) == F.col("_site")),
-            "left_semi",
-        )
-    lookup = district_lookup(lines)
+    lookup = district_lookup(district_map)
     files = mapped_submarkets(district_map).withColumn("has_map", F.lit(True))
     return (
         rows.join(lookup, ["submarket", "site_id"], "left")

@@ -90,7 +90,7 @@ def market_detail(scorecard: DataFrame, market: str | None = None, start=None, e
         "market", "day", "metric", "value",
         impact("metric", "value").alias("impact"),
         lookup_or_self(SCORECARD_CATALOG, "metric").alias("label"),
-        F.sum("_metric_total").over(day_total).alias("day_total_impact"),
+        F.coalesce(F.sum("_metric_total").over(day_total), F.lit(0.0)).alias("day_total_impact"),
     )
 
 
@@ -135,8 +135,8 @@ def impact_summary(scorecard: DataFrame, start=None, end=None) -> DataFrame:
 
 def worst_markets(scorecard: DataFrame, start=None, end=None, k: int = 5) -> DataFrame:
     scored = _scored(scorecard, start, end)
-    per_market = scored.groupBy("market").agg(F.sum("impact").alias("_sum"))
-    order = [F.col("_sum").desc_nulls_last(), F.col("market").asc_nulls_first()]
+    per_market = scored.groupBy("market").agg(F.coalesce(F.sum("impact"), F.lit(0.0)).alias("_sum"))
+    order = [F.col("_sum").desc(), F.col("market").asc_nulls_first()]
     top = per_market.orderBy(*order).limit(int(k))
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "market", round_half_up("_sum", 2).alias("impact")

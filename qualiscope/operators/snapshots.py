@@ -20,7 +20,7 @@ import os
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualiscope.catalog import LEVEL_NATIONAL, SEVERITY_CUTS, SITE_CATALOG
@@ -148,7 +148,7 @@ def backfill_snapshots(
             & (F.col("period_end") <= day_last_second(chunk[-1]))
         )
         snaps = offender_snapshots(scoped, limit=limit, days=days).filter(F.col("as_of").isin(chunk))
-        run = time.strftime("%Y%m%d%H%M%S") + f"{time.time_ns() % 1_000_000_000:09d}"
+        run = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
         snaps.withColumn("run", F.lit(run)).write.mode("append").partitionBy("as_of", "run").parquet(path)
         marks = spark.createDataFrame([(d, run) for d in chunk], "as_of date, run string")
         marks.coalesce(1).write.mode("append").parquet(os.path.join(path, DONE_FOLDER))
@@ -157,11 +157,11 @@ def backfill_snapshots(
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """The newest run of every day's snapshot."""
-    table = spark.read.parquet(path)
-    newest = Window.partitionBy("as_of")
-    return (
-        table.withColumn("_newest", F.max("run").over(newest))
-        .filter(F.col("run") == F.col("_newest"))
-        .select(*SNAPSHOT_COLUMNS)
-    )
+    """Every day's snapshot as its newest finished run left it.
+
+    The record of finished runs decides, not the data: a rerun that found no
+    rows leaves its day empty, and a run that broke off is never read.
+    """
+    newest = spark.read.parquet(os.path.join(path, DONE_FOLDER)).groupBy("as_of").agg(F.max("run").alias("run"))
+    table = spark.read.parquet(path).withColumn("run", F.col("run").cast("string"))
+    return table.join(newest, ["as_of", "run"], "left_semi").select(*SNAPSHOT_COLUMNS)

@@ -64,7 +64,8 @@ def throughput_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def radio_facets(spark: SparkSession, root: str) -> DataFrame:
     """The bands and sectors present in the cell base, offered as filter choices."""
-    return c.radio_facets(base(spark, root))
+    # Both follow from a cell's name, and every counted cell is in the base.
+    return c.radio_facets(c.cell_radio_attributes(Tables(spark, root).cell_counters))
 
 
 def dormant_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -99,12 +100,12 @@ def node_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def node_traffic_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Sector-by-band volume matrix of every node, zero where nothing flows."""
-    return c.node_traffic_matrix(stored_base(spark, root))
+    return c.node_traffic_matrix(base(spark, root))
 
 
 def node_band_trends(spark: SparkSession, root: str) -> DataFrame:
     """Band-by-day mean throughput of every node, zero where a band has no row that day."""
-    return c.node_band_trends(stored_base(spark, root))
+    return c.node_band_trends(base(spark, root))
 
 
 def throughput_report(cells_all: DataFrame, bands=None, sectors=None, top: int = 10) -> DataFrame:

@@ -55,18 +55,16 @@ def site_districts(spark: SparkSession, root: str) -> DataFrame:
     return lk.site_districts(t.contribution, t.district_map).select("site_id", "submarket", "district", "has_map")
 
 
-def sites_in_districts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every district of the largest district file's submarket.
-
-    The choice is every district of that file, so the result is the
-    submarket's mapped sites' rows (the whole feed if none match).  The
-    choice is built as a DataFrame and never collected.
-    """
+def sites_in_districts(
+    spark: SparkSession,
+    root: str,
+    submarket: str = "Calder Harbor Metro",
+    districts: tuple[str, ...] = ("Airport", "Eastfield", "Old Town", "Uptown", "Vila Açoreira", "Westpark"),
+    strict: bool = False,
+) -> DataFrame:
+    """Rows of the sites in the chosen districts of a submarket; every row if none match, unless strict."""
     t = Tables(spark, root)
-    lookup = lk.district_lookup(t.district_map)
-    biggest = lookup.groupBy("submarket").count().orderBy(F.desc("count"), "submarket").limit(1).select("submarket")
-    choice = lookup.join(biggest, ["submarket"]).select("submarket", "district").distinct()
-    return lk.sites_in_district_choice(t.contribution, t.district_map, choice)
+    return lk.sites_in_districts(t.contribution, t.district_map, submarket, list(districts), strict)
 
 
 def catalog_table(spark: SparkSession) -> DataFrame:

@@ -89,13 +89,13 @@ def site_detail_report(spark: SparkSession, root: str) -> DataFrame:
 def top_offender_histories(spark: SparkSession, root: str) -> DataFrame:
     """Daily history of every site in the offender ranking, carrying its rank.
 
-    The feed is cut to the ranked sites (at most the ranking limit, so their
-    ids are broadcast) before the daily history is aggregated, so the
-    history shuffle carries only those sites' rows.
+    The ranking is stored first, as it is used twice: the feed is cut to the
+    ranked sites before the daily history is aggregated, so the history
+    shuffle carries only those sites' rows, and each gets its rank.
     """
     t = Tables(spark, root)
-    ranked = off.site_offenders(t.contribution, t.district_map)
-    rows = t.contribution.join(F.broadcast(ranked.select("site_id")), ["site_id"], "left_semi")
+    ranked = stored_copy(off.site_offenders(t.contribution, t.district_map), "ranked_offenders")
+    rows = t.contribution.join(ranked.select("site_id"), ["site_id"], "left_semi")
     return dd.top_offender_histories(dd.site_daily(rows), ranked)
 
 
@@ -172,12 +172,11 @@ def export_offenders(
 
 
 def _read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The report as a table; a blank text field is '', as the report has no nulls."""
     typed = {"rank": "int", "focus_level": "int", "total_failures": "bigint", "record_count": "bigint"}
     schema = ", ".join(f"{c} {typed.get(c, 'string')}" for c in columns)
-    return (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        .option("nullValue", None).schema(schema).csv(path)
-    )
+    report = spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(schema).csv(path)
+    return report.na.fill("", [c for c in columns if c not in typed])
 
 
 def offender_export_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -22,9 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.ui.enabled": "false",
-    # Streaming state (the per-key counter sums) lives in RocksDB on local
-    # disk with changelog checkpoints, not in executor heap, so it can hold
-    # every cell-day ever seen.
+    # State of streaming jobs lives in RocksDB on local disk with changelog
+    # checkpoints, not in executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,20 +31,18 @@ DEFAULT_CONF = {
 }
 
 
-def cluster_conf(executor_cores_total: int) -> dict[str, str]:
+def cluster_conf(executor_cores_total: int, shuffle_partitions: int | None = None) -> dict[str, str]:
     """Settings for a large cluster reading tens of terabytes.
 
     * Scan tasks of 512 MB keep the task count of a 100 TB scan near 200k.
-    * Shuffles start from many partitions (4 per core, between 2000 and
-      20000) that adaptive execution coalesces toward 256 MB each, so a large
-      aggregate never runs with too few, oversized partitions, and a small
-      one is merged back to a few tasks.  The cap bounds the shuffle
-      bookkeeping (map tasks x partitions); the jobs shuffle pre-aggregated
-      rows, far less than their input.
+    * Shuffles start from many partitions (4 per core and 2000 at least, or
+      ``shuffle_partitions``) that adaptive execution coalesces toward 256 MB
+      each, so a large aggregate never runs with too few, oversized
+      partitions, and a small one is merged back to a few tasks.
     * Joins broadcast a side only when its measured size is under 64 MB;
       anything larger stays a shuffle join, with skewed partitions split.
     """
-    initial = min(20000, max(2000, 4 * int(executor_cores_total)))
+    initial = shuffle_partitions or max(2000, 4 * int(executor_cores_total))
     return {
         "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(initial),
@@ -87,14 +84,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure RDD/DataFrame checkpoints land in the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output under the shared work folder."""
     return os.path.join(checkpoint_root(spark), "qualiscope", name, uuid.uuid4().hex)

@@ -33,6 +33,11 @@ SCORECARD_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# A line of a CSV file with its end: fields quoted from their first character
+# may hold line breaks, all others end with the line.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+_CSV_LINE = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\r|\n|\z)"
+
 _MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -45,9 +50,10 @@ def read_district_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A line with one field has a null district; a line ``site,`` has ''.
     Fields follow CSV rules: a field quoted from its first character may hold
-    commas, while a quote after leading blanks is plain text.  Values are kept
-    as written (trimming is the lookup's job).  Lines end in LF, CRLF or CR;
-    empty lines keep their number but produce no row.
+    commas, doubled quotes and line breaks, while a quote after leading blanks
+    is plain text.  Values are kept as written (trimming is the lookup's job).
+    Lines end in LF, CRLF or CR; a field with line breaks counts as part of one
+    line.  Empty lines keep their number but produce no row.
     """
     try:
         # ``wholetext`` must go through text()'s own argument: its default
@@ -61,12 +67,12 @@ def read_district_files(spark: SparkSession, folder: str) -> DataFrame:
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     files = raw.select(F.regexp_replace(name, r"\.csv$", "").alias("submarket"), "value")
     lines = files.select(
-        "submarket", F.posexplode(F.split(F.regexp_replace("value", r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n", -1)).alias("pos", "text")
+        "submarket", F.posexplode(F.regexp_extract_all("value", F.lit(_CSV_LINE), 1)).alias("pos", "text")
     ).filter(F.col("text") != "")
     parsed = lines.select(
         "submarket",
         (F.col("pos") + 1).cast("int").alias("line"),
-        F.from_csv("text", "site_id STRING, district STRING").alias("f"),
+        F.from_csv("text", "site_id STRING, district STRING", {"escape": '"', "multiLine": "true"}).alias("f"),
         F.col("text").contains(",").alias("has_comma"),
     )
     return parsed.select(
@@ -78,13 +84,17 @@ def read_district_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_cluster_map(spark: SparkSession, path: str) -> DataFrame:
-    """The cluster mapping CSV (with header) as raw (submarket, cluster) lines."""
+    """The cluster mapping CSV as raw (submarket, cluster) lines, found by the header's names."""
     try:
-        return spark.read.option("header", True).schema(SCHEMAS["cluster_map"]).csv(path)
+        table = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     except AnalysisException as err:
         if _missing(err):
             return spark.createDataFrame([], SCHEMAS["cluster_map"])
         raise
+    named = {name.strip().lower(): name for name in table.columns}
+    return table.select(
+        *[(F.col(f"`{named[c]}`") if c in named else F.lit(None).cast("string")).alias(c) for c in ("submarket", "cluster")]
+    )
 
 
 def read_scorecard_records(spark: SparkSession, path: str) -> DataFrame:

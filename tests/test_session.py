@@ -8,7 +8,8 @@ from qualiscope.session import checkpoint_root, cluster_conf
 def test_cluster_profile_bounds_the_shuffle_partitions():
     assert cluster_conf(100)["spark.sql.shuffle.partitions"] == "2000"
     assert cluster_conf(1000)["spark.sql.shuffle.partitions"] == "4000"
-    assert cluster_conf(100000)["spark.sql.shuffle.partitions"] == "20000"
+    assert cluster_conf(100000)["spark.sql.shuffle.partitions"] == "400000"
+    assert cluster_conf(100000, 50000)["spark.sql.shuffle.partitions"] == "50000"
     conf = cluster_conf(8000)
     assert conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == conf["spark.sql.shuffle.partitions"]
     assert int(conf["spark.sql.autoBroadcastJoinThreshold"]) == 64 * 1024 * 1024
