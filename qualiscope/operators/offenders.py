@@ -144,7 +144,6 @@ def site_offenders(
     metric's display name (an unknown metric returns no rows).
     """
     catalog = SITE_CATALOG if catalog is None else catalog
-    order = offender_order(criteria)
     totals = site_totals(
         contribution,
         level=level_for(submarket),
@@ -159,11 +158,21 @@ def site_offenders(
         district_map=district_map,
         catalog=catalog,
     )
-    ranked = clean_offender_measures(top_ranked(totals, order, limit))
-    if resolve_metric(metric, catalog) is None:
-        ranked = ranked.withColumn("metric", F.lit("All"))
-    else:
-        ranked = ranked.withColumn("metric", lookup_or_self(catalog, "metric"))
+    label = F.lit("All") if resolve_metric(metric, catalog) is None else lookup_or_self(catalog, "metric")
+    return list_offenders(totals, district_map, criteria=criteria, limit=limit, label=label)
+
+
+def list_offenders(
+    totals: DataFrame,
+    district_map: DataFrame | None = None,
+    *,
+    criteria: str = "contribution",
+    limit: int = 1000,
+    label: Column | None = None,
+) -> DataFrame:
+    """Rank sites by their totals and add the metric label ('All' by default) and district."""
+    ranked = clean_offender_measures(top_ranked(totals, offender_order(criteria), limit))
+    ranked = ranked.withColumn("metric", F.lit("All") if label is None else label)
     if district_map is not None:
         ranked = attach_district(ranked, district_map)
     else:
@@ -171,6 +180,25 @@ def site_offenders(
     return ranked.select(*OFFENDER_COLUMNS)
 
 
+def side_by_side(rankings: dict[str, DataFrame]) -> DataFrame:
+    """One row per site that any ranking holds, with its rank, share and severity in each.
+
+    ``rankings`` maps criteria to the offender list ranked by them; shares are
+    taken within each list.
+    """
+    site = ["district", "cluster", "total_failures", "total_contribution", "record_count"]
+    graded = ["rank", "share_pct", "severity"]
+    both = None
+    for criteria, offenders in rankings.items():
+        one = with_severity(offenders, criteria).select(
+            "site_id", F.struct(*site).alias(f"{criteria}_site"), *[F.col(c).alias(f"{criteria}_{c}") for c in graded]
+        )
+        both = one if both is None else both.join(one, ["site_id"], "full")
+    return both.withColumn("site", F.coalesce(*[f"{c}_site" for c in rankings])).select(
+        "site_id", "site.*", *[f"{criteria}_{c}" for criteria in rankings for c in graded]
+    )
+
+
 def site_totals_all_levels(
     contribution: DataFrame,
     *,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from qualiscope.catalog import IMPACT_CURVES, RANKING_IMPACT_ORDER, SCORECARD_CATALOG
 from qualiscope.functions.impact import impact
 from qualiscope.functions.numeric import ratio_or_null, round_half_up
-from qualiscope.functions.periods import as_date, key_part
+from qualiscope.functions.periods import as_date, grain, key_part
 from qualiscope.functions.util import lookup_or_self
 
 
@@ -179,14 +179,92 @@ def metric_rollup(facts: DataFrame, dim: DataFrame, as_of=dt.date(2025, 4, 1), d
         & (F.col("reporting_level") == 2)
         & (F.col("period_end") >= F.lit(since))
     )
-    named = named_metric_facts(daily, dim.filter(F.col("metric").isin(list(SCORECARD_CATALOG))))
-    rolled = named.groupBy(
-        F.col("period_end").alias("day"), key_part("reporting_key", 2).alias("market"), "metric"
-    ).agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
+    keys = [F.col("period_end").alias("day"), key_part("reporting_key", 2).alias("market")]
+    return _rolled_up(daily, dim, keys)
+
+
+def _rolled_up(facts: DataFrame, dim: DataFrame, keys: list) -> DataFrame:
+    """Summed num and den of the scorecard metrics per ``keys`` and metric, their ratio and its impact."""
+    named = named_metric_facts(facts, dim.filter(F.col("metric").isin(list(SCORECARD_CATALOG))))
+    rolled = named.groupBy(*keys, "metric").agg(F.sum("num").alias("num"), F.sum("den").alias("den"))
     ratio = ratio_or_null(F.col("num"), F.col("den"))
     value = F.when(F.col("metric").contains("CQI"), ratio * 100.0).otherwise(ratio)
-    return rolled.withColumn("value", value).withColumn("impact", impact("metric", "value")).select(
-        "day", "market", "metric", "num", "den", "value", "impact"
+    return rolled.withColumn("value", value).withColumn("impact", impact("metric", "value"))
+
+
+def scorecard_history(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """The scorecard of every period grain and reporting level, from nation to submarket.
+
+    Daily, weekly and monthly (open-ended) periods and the levels stay apart;
+    periods of any other length drop out.
+    """
+    level = F.col("reporting_level")
+    kind = grain("period_start", "period_end")
+    area = (
+        F.when(level == 3, key_part("reporting_key", 3))
+        .when(level == 2, key_part("reporting_key", 2))
+        .otherwise(key_part("reporting_key", 1))
+    )
+    rows = facts.filter(level.between(0, 3) & (kind != "other")).withColumn(
+        "grain", F.when(kind == "open", F.lit("monthly")).otherwise(kind)
+    )
+    return _rolled_up(rows, dim, ["reporting_level", "grain", "period_start", area.alias("area")])
+
+
+def market_change_drivers(scorecard: DataFrame, as_of=dt.date(2025, 4, 1), days: int = 30) -> DataFrame:
+    """How each market's lost points changed against the window before, and the metric that rose most.
+
+    Compares mean impacts over the ``days`` days before ``as_of`` with those
+    over as many days before them; metrics seen in only one window don't count.
+    """
+    end = as_date(as_of)
+    split = end - dt.timedelta(days=days)
+    recent = F.col("day") >= F.lit(split)
+    per_metric = (
+        _scored(scorecard, split - dt.timedelta(days=days), end - dt.timedelta(days=1))
+        .groupBy("market", "metric")
+        .agg(F.avg(F.when(~recent, F.col("impact"))).alias("before"), F.avg(F.when(recent, F.col("impact"))).alias("recent"))
+        .filter(F.col("before").isNotNull() & F.col("recent").isNotNull())
+    )
+    fall = (F.col("before") - F.col("recent")).alias("fall")
+    per_market = per_metric.groupBy("market").agg(
+        F.sum("before").alias("impact_before"),
+        F.sum("recent").alias("impact_recent"),
+        F.min(F.struct(fall, "metric")).alias("_driver"),
+    ).withColumn("change", F.col("impact_recent") - F.col("impact_before"))
+    # One row per market is left to number.
+    order = Window.orderBy(F.col("change").desc(), F.col("market").asc_nulls_first())
+    return per_market.select(
+        F.row_number().over(order).alias("rank"), "market", "impact_before", "impact_recent", "change",
+        F.col("_driver.metric").alias("driver"), (F.lit(0.0) - F.col("_driver.fall")).alias("driver_change"),
+    )
+
+
+def index_breaches(index_status: DataFrame) -> DataFrame:
+    """Every unbroken run of days on which an index stayed below its yellow target.
+
+    A day counts once however many rows it has, and a day without rows ends a
+    run.  ``ongoing`` marks runs that last until the index's newest day.
+    """
+    series = ["reporting_level", "reporting_key", "metric"]
+    below = (F.col("actual") < F.col("yellow")) & ~F.isnan("actual") & ~F.isnan("yellow")
+    days = (
+        index_status.filter(F.col("period_end") == F.col("period_start"))
+        .groupBy(*series, F.col("period_start").alias("day"))
+        .agg(F.max(F.when(below, (F.col("yellow") - F.col("actual")) * 100.0)).alias("gap"))
+        .withColumn("newest", F.max("day").over(Window.partitionBy(*series)))
+        .filter(F.col("gap").isNotNull())
+    )
+    # Within a run the day and its number grow together.
+    number = F.row_number().over(Window.partitionBy(*series).orderBy("day"))
+    return (
+        days.withColumn("run", F.date_sub("day", number))
+        .groupBy(*series, "run", "newest")
+        .agg(
+            F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+            F.count(F.lit(1)).alias("days"), F.max("gap").alias("worst_gap"),
+        )
+        .select(*series, "first_day", "last_day", "days", "worst_gap", (F.col("last_day") == F.col("newest")).alias("ongoing"))
     )
 
 

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qualiscope.catalog import OVERALL_SERIES
-from qualiscope.functions.numeric import round_half_up
-from qualiscope.functions.periods import as_date, key_parts3, week_label
+from qualiscope.catalog import OVERALL_SERIES, SITE_CATALOG
+from qualiscope.functions.numeric import is_finite, round_half_up
+from qualiscope.functions.periods import as_date, at_level, key_parts3, week_label
+from qualiscope.functions.util import strip_space
 
 TARGET_VALUES = ["raw_green", "raw_yellow", "raw_yoy", "index_green", "index_yellow", "index_yoy"]
 WEEKLY_COLUMNS = [
@@ -164,3 +165,50 @@ def geo_hierarchy(
         if value is not None:
             out = out.filter(F.col(name) == value)
     return out.distinct()
+
+
+def target_attainment(targets: DataFrame, contribution: DataFrame) -> DataFrame:
+    """Each submarket's mean actual index points of a week against that week's metric targets.
+
+    The feed is summed per submarket, metric and day first, so only those sums
+    meet the targets' weeks.  Weeks without actuals stay, without a status.
+    """
+
+    def goal(column: str) -> F.Column:
+        stated = ~F.isnan(column) & (F.col(column) != 0)
+        return F.max(F.when(stated, F.col(column)))
+
+    goals = (
+        targets.filter((F.col("reporting_level") == 3) & F.col("metric").isin([f"{m}_CQI25" for m in SITE_CATALOG]))
+        .select(
+            "week", strip_space(key_parts3("reporting_key")[2]).alias("submarket"),
+            F.regexp_replace("metric", "_CQI25$", "").alias("metric"), "index_green", "index_yellow",
+        )
+        .filter(F.col("submarket").isNotNull())
+        .groupBy("week", "submarket", "metric")
+        .agg(goal("index_green").alias("green"), goal("index_yellow").alias("yellow"))
+    )
+    day = F.to_date("period_start")
+    daily = (
+        contribution.filter(at_level("focus_level", 3) & F.col("metric").isin(list(SITE_CATALOG)))
+        .filter((F.to_date("period_end") == day) & is_finite("actual") & (F.col("actual") != 0))
+        .groupBy("submarket", "metric", day.alias("day"))
+        .agg(F.sum("actual").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    )
+    compared = (
+        goals.withColumn("day", F.explode(F.sequence("week", F.date_add("week", 6))))
+        .join(daily, ["submarket", "metric", "day"], "left")
+        .groupBy("week", "submarket", "metric", "green", "yellow")
+        .agg((F.sum("_sum") / F.sum("_rows")).alias("actual"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"))
+    )
+    known = F.col("actual").isNotNull() & F.col("green").isNotNull() & F.col("yellow").isNotNull()
+    status = (
+        F.when(~known, F.lit(None))
+        .when(F.col("actual") >= F.col("green"), F.lit("GREEN"))
+        .when(F.col("actual") >= F.col("yellow"), F.lit("YELLOW"))
+        .otherwise(F.lit("RED"))
+    )
+    return compared.select(
+        "week", "submarket", "metric", "green", "yellow", "actual", "row_count",
+        (F.col("actual") - F.col("green")).alias("gap"), status.alias("status"),
+    )

@@ -11,12 +11,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from qualiscope.operators import correlation
+from qualiscope.operators import markets as mk
 from qualiscope.operators import offenders as off
+from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
 
 AS_OF = dt.date(2025, 4, 1)
 # Metric shown by the per-metric ranking when a caller names none.
 DEFAULT_METRIC = "VOICE_CDR_RET_25"
+# The submarket whose offender page is built when a caller names none, and its districts.
+DEFAULT_SUBMARKET = "Calder Harbor Metro"
+DEFAULT_DISTRICTS = ("Airport", "Eastfield", "Old Town", "Uptown", "Vila Açoreira", "Westpark")
 
 
 def site_offenders(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +106,36 @@ def daily_offender_snapshots(spark: SparkSession, root: str) -> DataFrame:
     path = new_output_path(spark, "offender_snapshots")
     snapshots.backfill_snapshots(Tables(spark, root).contribution, path)
     return snapshots.read_snapshots(spark, path)
+
+
+def offender_page(
+    contribution: DataFrame, district_map: DataFrame, submarket: str, districts=(), clusters=None, start=None, end=None,
+    limit: int = 1000,
+) -> tuple[DataFrame, DataFrame]:
+    """A submarket's offenders by contribution and by failures side by side, and its actual trend.
+
+    Both rankings and the trend read one stored copy of the sites' totals, so
+    the feed is read once.
+    """
+    totals = off.site_totals(
+        contribution, level=3, submarket=submarket, districts=list(districts), district_map=district_map,
+        clusters=clusters, start=start, end=end,
+    )
+    totals = stored_copy(totals, "submarket_totals")
+    rankings = {c: off.list_offenders(totals, district_map, criteria=c, limit=limit) for c in off.CRITERIA}
+    return off.side_by_side(rankings), mk.market_actual_trend(rankings["contribution"])
+
+
+def submarket_offender_report(
+    spark: SparkSession, root: str, submarket: str = DEFAULT_SUBMARKET, districts=DEFAULT_DISTRICTS
+) -> DataFrame:
+    """The offender page of a submarket's chosen districts; its actual trend is written beside it."""
+    t = Tables(spark, root)
+    offenders, trend = offender_page(t.contribution, t.district_map, submarket, districts)
+    stored_copy(trend, "submarket_actual_trend")
+    return offenders
+
+
+def metric_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly the sites' mean failures of every two metrics go together."""
+    return correlation.metric_correlation(Tables(spark, root).contribution)

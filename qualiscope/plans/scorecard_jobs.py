@@ -69,3 +69,19 @@ def vault_market_ranking(spark: SparkSession, root: str) -> DataFrame:
 def index_status_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily market-level overall index, its targets and traffic-light colour, last 90 days."""
     return sc.index_status_series(Tables(spark, root).index_status, AS_OF)
+
+
+def scorecard_history(spark: SparkSession, root: str) -> DataFrame:
+    """The scorecard for every period grain and reporting level, from the metric vault."""
+    t = Tables(spark, root)
+    return sc.scorecard_history(t.metric_facts, t.metric_dim)
+
+
+def market_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Markets by how many more index points they lose than a month ago, with the metric behind it."""
+    return sc.market_change_drivers(Tables(spark, root).scorecard, AS_OF)
+
+
+def index_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Alert list: runs of days on which an index stayed below its yellow target."""
+    return sc.index_breaches(Tables(spark, root).index_status)

@@ -97,3 +97,9 @@ def market_targets_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole market page of every submarket as one sectioned result."""
     t = Tables(spark, root)
     return market_page(t.targets, t.contribution, t.district_map)
+
+
+def target_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each submarket met its weekly target of every metric."""
+    t = Tables(spark, root)
+    return tg.target_attainment(t.targets, t.contribution)
