@@ -19,6 +19,7 @@ from qualiscope.llm.words import BLANK_SEPARATED, find_words, fold, hash_spans,
 # Pieces that one task packs together.  Each such group wastes less than a
 # sequence at its end, so larger groups would save next to nothing.
 GROUP_PIECES = 50_000
+WORDS_AT_ONCE = 500
 
 
 @lru_cache(maxsize=2)
@@ -29,6 +30,23 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def encode_words(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all words, one after the other, and how many each word has.
+
+    Many words are encoded as one text, as a call costs more than a word's tokens;
+    a token's place in that text tells whose it is.
+    """
+    ids, sizes = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=np.int64)]
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        group = words[at : at + WORDS_AT_ONCE]
+        coded = tokenizer.encode(" ".join(group), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
+        places = np.fromiter((start for start, _ in coded.offsets), dtype=np.int64)
+        ids.append(np.array(coded.ids, dtype=np.uint32))
+        sizes.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(group)))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
 def tokenize(texts: pa.Array, tokenizer, end_token: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end_token``, and each text's first one.
 
@@ -46,9 +64,7 @@ def tokenize(texts: pa.Array, tokenizer, end_token: int) -> tuple[np.ndarray, np
     ends = np.minimum(gaps[np.searchsorted(gaps, starts[one])], rows[np.searchsorted(rows, starts[one], side="right")])
     whole = data.tobytes()
     words = [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[one].tolist(), ends.tolist())]
-    coded = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    sizes = np.array([len(c) for c in coded], dtype=np.int64)
-    bank = np.fromiter((i for c in coded for i in c), dtype=np.uint32, count=int(sizes.sum()))
+    bank, sizes = encode_words(words, tokenizer)
     begin = np.cumsum(sizes) - sizes
 
     lengths = sizes[which]
