@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -14,15 +15,25 @@ from pyspark.sql import functions as F
 
 from qualiscope.llm.batches import add_columns, runs
 from qualiscope.llm.storage import stored
-from qualiscope.llm.words import BLANK_SEPARATED, find_words, fold, hash_spans, text_buffer
+from qualiscope.llm.words import BLANK_SEPARATED_EXACT, find_words, fold, hash_spans, text_buffer
 
 # Pieces that one task packs together.  Each such group wastes less than a
 # sequence at its end, so larger groups would save next to nothing.
 GROUP_PIECES = 50_000
 WORDS_AT_ONCE = 500
 
+# Tokens of known words that a Python worker keeps before it starts anew.
+KNOWN_TOKENS = 8_000_000
+
+# ASCII letters, digits and other marks, between which words are cut.  The
+# apostrophe is in none, as it starts suffixes like 's, nor is the bar of
+# special tokens like <|endoftext|>.
+KINDS = np.array(
+    [0 if i > 127 or c.isspace() or c in "'|" else 1 if c.isalpha() else 2 if c.isdigit() else 3 * c.isprintable() for i, c in enumerate(map(chr, range(256)))],
+    dtype=np.uint8,
+)
+
 
-@lru_cache(maxsize=2)
 def load_tokenizer(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -30,6 +41,43 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class KnownWords:
+    """Token ids of the words met so far, found by the words' hashes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)  # sorted
+        self.begin = self.size = np.zeros(0, dtype=np.int64)  # place in ``ids``
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def find(self, hashes: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's tokens begin in ``ids``, and how many it has.
+
+        ``hashes`` are sorted and distinct; ``spell`` gives the words at some of their places.
+        """
+        if len(self.ids) > KNOWN_TOKENS:
+            self.forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, 0)[place] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            ids, size = encode_words(spell(new), self.tokenizer)
+            begin = len(self.ids) + np.cumsum(size) - size
+            self.ids = np.append(self.ids, ids)
+            self.hashes = np.insert(self.hashes, place[new], hashes[new])
+            self.begin = np.insert(self.begin, place[new], begin)
+            self.size = np.insert(self.size, place[new], size)
+            place = np.searchsorted(self.hashes, hashes)
+        return self.begin[place], self.size[place]
+
+
+@lru_cache(maxsize=1)
+def known_words(path: str) -> KnownWords:
+    return KnownWords(load_tokenizer(path))
+
+
 def encode_words(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all words, one after the other, and how many each word has.
 
@@ -41,45 +89,43 @@ def encode_words(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
         group = words[at : at + WORDS_AT_ONCE]
         coded = tokenizer.encode(" ".join(group), add_special_tokens=False)
         begins = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
-        places = np.fromiter((start for start, _ in coded.offsets), dtype=np.int64)
+        places = np.array([start for start, _ in coded.offsets], dtype=np.int64)
         ids.append(np.array(coded.ids, dtype=np.uint32))
         sizes.append(np.bincount(np.searchsorted(begins, places, side="right") - 1, minlength=len(group)))
     return np.concatenate(ids), np.concatenate(sizes)
 
 
-def tokenize(texts: pa.Array, tokenizer, end_token: int) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(texts: pa.Array, known: KnownWords, end_token: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end_token``, and each text's first one.
 
-    For tokenizers that never join characters across white space: every
-    distinct word of the texts is encoded once.
+    For tokenizers whose tokens never span white space, nor ASCII letters,
+    digits and marks together: every distinct word between those is encoded once.
     """
     data, rows = text_buffer(texts)
-    folded = fold(data, BLANK_SEPARATED)
-    starts, first = find_words(folded, rows)
-    # Case matters to some tokenizers, so the bytes are hashed as they are.
-    exact = np.where(folded > 0, data, 0).astype(np.uint8)
-    hashes = hash_spans(exact, starts)
-    _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-    gaps = np.append(np.flatnonzero(folded == 0), len(folded))
-    ends = np.minimum(gaps[np.searchsorted(gaps, starts[one])], rows[np.searchsorted(rows, starts[one], side="right")])
+    exact = fold(data, BLANK_SEPARATED_EXACT)
+    starts, first = find_words(exact, rows, KINDS)
+    distinct, one, which = np.unique(hash_spans(exact, starts), return_index=True, return_inverse=True)
+    ends = np.append(starts[1:], len(data))
     whole = data.tobytes()
-    words = [whole[a:b].decode("utf-8", "replace") for a, b in zip(starts[one].tolist(), ends.tolist())]
-    bank, sizes = encode_words(words, tokenizer)
-    begin = np.cumsum(sizes) - sizes
 
+    def spell(some: np.ndarray) -> list[str]:
+        places = one[some]
+        return [whole[a:b].rstrip().decode("utf-8", "replace") for a, b in zip(starts[places].tolist(), ends[places].tolist())]
+
+    begin, sizes = known.find(distinct, spell)
     lengths = sizes[which]
     ends = np.cumsum(lengths)
     ends = np.append(0, ends)[first]  # tokens before each text, end tokens aside
     ids = np.full(int(lengths.sum()) + len(texts), end_token, dtype=np.uint32)
     place = np.ones(len(ids), dtype=bool)
     place[ends[1:] + np.arange(len(texts))] = False
-    ids[place] = bank[np.arange(int(lengths.sum())) + np.repeat(begin[which] - (np.cumsum(lengths) - lengths), lengths)]
+    ids[place] = known.ids[np.arange(int(lengths.sum())) + np.repeat(begin[which] - (np.cumsum(lengths) - lengths), lengths)]
     return ids, ends + np.arange(len(ends))
 
 
-def pieces(texts: pa.Array, tokenizer, end_token: int, capacity: int) -> pa.Array:
+def pieces(texts: pa.Array, known: KnownWords, end_token: int, capacity: int) -> pa.Array:
     """Each text's pieces of at most ``capacity`` tokens, with a checksum of their ids."""
-    ids, first = tokenize(texts, tokenizer, end_token)
+    ids, first = tokenize(texts, known, end_token)
     ids = ids.astype("<u4")
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
@@ -225,14 +271,15 @@ def pack_documents(
     the sequence, without gaps from 0).
 
     ``tokenizer`` is the path of a tokenizer file that every machine can read,
-    of a kind that splits at white space; by default ``word_bpe_49k.json`` in
+    of a kind that splits at white space and between ASCII letters, digits and
+    marks; by default ``word_bpe_49k.json`` in
     the folder ``TOKENIZER_DIR`` names.  Null and empty texts are just the end
     token.  Repeated rows are packed as often as they occur.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def cut(texts):
-        return [pieces(texts, load_tokenizer(path), end_token, capacity)]
+        return [pieces(texts, known_words(path), end_token, capacity)]
 
     kind = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
     cut_up = add_columns(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), "text", cut, {"pieces": kind}, keep=("doc",))

@@ -19,22 +19,30 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def byte_table(is_separator) -> np.ndarray:
-    """Map every byte to its A-Z-lowered form, or to 0 where it separates words.
+def byte_table(is_separator, lower: bool = True) -> np.ndarray:
+    """Map every byte to itself, A-Z lowered if wished, or to 0 where it separates words.
 
     Bytes from 0x80 on belong to multi-byte characters and are kept, so a
-    table speaks about ASCII characters only.
+    table speaks about ASCII characters only.  A NUL character that is part of
+    words becomes 0xFF, which no UTF-8 text holds.
     """
     table = np.arange(256, dtype=np.uint8)
-    table[ord("A") : ord("Z") + 1] += 32
+    table[0] = 0xFF
+    if lower:
+        table[ord("A") : ord("Z") + 1] += 32
     for byte in range(128):
-        if byte == 0 or is_separator(chr(byte)):
+        if is_separator(chr(byte)):
             table[byte] = 0
     return table
 
 
-# Words split at white space only, and words of letters and digits.
-BLANK_SEPARATED = byte_table(lambda c: c in " \t\n\r\x0b\x0c")
+def is_blank(character: str) -> bool:
+    return character in " \t\n\r\x0b\x0c"
+
+
+# Words split at white space only, the same with their case, and words of letters and digits.
+BLANK_SEPARATED = byte_table(is_blank)
+BLANK_SEPARATED_EXACT = byte_table(is_blank, lower=False)
 ALPHANUMERIC = byte_table(lambda c: not c.isalnum())
 LETTERS = byte_table(lambda c: not c.isalpha())
 
@@ -83,11 +91,18 @@ def fold(data: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table.tobytes()), dtype=np.uint8)
 
 
-def find_words(folded: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start byte of every word, and each row's first word (one more at the end)."""
+def find_words(folded: np.ndarray, rows: np.ndarray, kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start byte of every word, and each row's first word (one more at the end).
+
+    With ``kinds``, a table from bytes to kinds, words are also cut between
+    bytes of two different kinds other than 0.
+    """
     inside = folded != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
+    if kinds is not None:
+        kind = kinds[folded]
+        begins[1:] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
     # A row's first character starts a word even if the row before ends with one.
     borders = rows[:-1][rows[:-1] < len(folded)]
     begins[borders] = inside[borders]

@@ -130,7 +130,7 @@ def test_pairs_cost_linear_time_but_count_all():
 
 
 def test_packing_keeps_every_token(texts):
-    values = [None, "", "Hello, wörld!", "a b " * 700, "x" * 900, "<|endoftext|> it's 12"] + ["some words here"] * 30
+    values = [None, "", "Hello, wörld!", "a b " * 700, "x" * 900, "<|endoftext|> it's 12", "nul\x00 nul x.'s ab12%'ll|c é.E", "Nul NUL\u0301"] + ["some words here"] * 30
     packed = packing.pack_documents(texts(values), capacity=512).toPandas().sort_values(["doc_id", "piece"])
     tokenizer = packing.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for doc, rows in packed.groupby("doc_id"):

@@ -15,7 +15,7 @@ def test_words_are_those_that_split_finds(values):
     hashes, first = hash_words(pa.array(values, pa.string()), BLANK_SEPARATED)
     found = {}
     for value, a, b in zip(values, first, first[1:]):
-        words = (value or "").replace("\x00", " ").encode().lower().split()
+        words = (value or "").encode().lower().split()
         assert len(words) == b - a
         for word, number in zip(words, hashes[a:b].tolist()):
             assert found.setdefault(word, number) == number
