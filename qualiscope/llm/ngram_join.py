@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -235,10 +235,15 @@ def candidate_groups(docs: DataFrame, *, text_col: str, size: int, threshold: Th
     return members.select("group", "set_id").distinct()
 
 
-def _tiles(by) -> Column:
-    """How many parts of a tile's size the sets of each group make."""
-    shingles, sets = F.sum("n_shingles").over(by) / F.lit(TILE_SHINGLES), F.count(F.lit(1)).over(by) / F.lit(TILE_SETS)
-    return F.greatest(F.ceil(shingles), F.ceil(sets)).cast("int")
+def with_tiles(sets: DataFrame, group: str) -> DataFrame:
+    """Add ``tiles``: how many parts of a tile's size the sets of each group make.
+
+    Totals are summed in each task first and joined back, so no group has to
+    be gathered in one task to be measured.
+    """
+    shingles, count = F.sum("n_shingles") / F.lit(TILE_SHINGLES), F.count(F.lit(1)) / F.lit(TILE_SETS)
+    tiles = F.greatest(F.ceil(shingles), F.ceil(count)).cast("int").alias("tiles")
+    return sets.join(sets.groupBy(group).agg(tiles), group)
 
 
 def merge_groups(groups: DataFrame) -> DataFrame:
@@ -252,7 +257,7 @@ def merge_groups(groups: DataFrame) -> DataFrame:
     roots = connected_components(groups.join(first, "group"), "set_id", "first")
     sets = groups.select("set_id", "n_shingles").distinct()
     sets = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
-    sets = stored(sets.withColumn("tiles", _tiles(Window.partitionBy("root"))), "ngram-join-families")
+    sets = with_tiles(stored(sets.select("set_id", "n_shingles", "root"), "ngram-join-families"), "root")
     whole = sets.filter(F.col("tiles") <= WHOLE_PARTS).select(F.col("root").alias("group"), "set_id", "n_shingles")
     large = sets.filter(F.col("tiles") > WHOLE_PARTS).select("set_id")
     return whole.union(groups.join(large, "set_id").select("group", "set_id", "n_shingles"))
@@ -277,7 +282,7 @@ def set_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, *, id_col,
     shingled = texts.mapInArrow(sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
     tiled = merge_groups(stored(groups.join(chosen.select("set_id", "n_shingles"), "set_id"), "ngram-join-groups"))
-    tiled = tiled.withColumn("tiles", _tiles(Window.partitionBy("group")))
+    tiled = with_tiles(tiled, "group")
     tiled = tiled.withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("tiles")).cast("int"))
     # A large group's parts are compared two by two, each pair of parts in a tile of its own.
     other = F.explode(F.expr("filter(sequence(0, tiles - 1), x -> tiles = 1 or x != part)"))
