@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -22,6 +22,9 @@ from qualiscope.llm.words import BLANK_SEPARATED_EXACT, find_words, fold, hash_s
 GROUP_PIECES = 50_000
 WORDS_AT_ONCE = 500
 
+# Classes of free room by which bins are looked up.
+FREE_CLASSES = 1024
+
 # Tokens of known words that a Python worker keeps before it starts anew.
 KNOWN_TOKENS = 8_000_000
 
@@ -183,60 +186,132 @@ class Bins:
         self.change(number, add=(length,))
 
 
-def improve(bins: Bins, tries: int) -> None:
-    """Empty bins by local search: each step makes a fuller bin fuller at the cost of an emptier one.
+class Takers:
+    """Which bins can take a piece of a given length and be fuller than before.
 
-    Works on the emptiest bins first.  One document is moved, exchanged for a
-    shorter one, or exchanged for two shorter ones; every such step raises the
-    sum of squared fills, so the search ends.
+    A bin takes a piece for nothing, or for one or two of its own that are
+    shorter together, if its free room is enough for the difference.
     """
-    order = sorted((b for b in range(len(bins.items)) if bins.items[b]), key=lambda b: (-bins.free[b], b))
-    underfull = [b for b in order if bins.free[b]]
-    for source in underfull[:tries]:
-        moved = True
-        while moved and bins.items[source]:
-            moved = _step(bins, source, underfull)
 
+    def __init__(self, bins: Bins):
+        self.bins = bins
+        self.step = bins.capacity // FREE_CLASSES + 1
+        # Bins per class of free room that can take each length.
+        self.counts = np.zeros((bins.capacity // self.step + 1, bins.capacity + 1), dtype=np.int32)
+        # Per free room: the bins by what they take, as a number whose bit n stands for length n.
+        self.alike: list[dict[int, set[int]]] = [{} for _ in range(bins.capacity + 1)]
+        self.takes = [0] * len(bins.items)
+        for number in range(len(bins.items)):
+            self.enter(number)
+
+    def _count(self, number: int, by: int) -> None:
+        size = self.bins.capacity + 1
+        bits = np.frombuffer(self.takes[number].to_bytes(size // 8 + 1, "little"), dtype=np.uint8)
+        self.counts[self.bins.free[number] // self.step] += by * np.unpackbits(bits, count=size, bitorder="little").view(np.int8)
+
+    def enter(self, number: int) -> None:
+        free, items = self.bins.free[number], self.bins.items[number]
+        if not free or not items:
+            return
+        one, two = 0, 0
+        for length in items:
+            two |= one << length
+            one |= 1 << length
+        takes, width = (1 | one | two) << 1, 1
+        while width < free:
+            more = min(width, free - width)
+            takes |= takes << more
+            width += more
+        self.takes[number] = takes & ((2 << self.bins.capacity) - 1)
+        self.alike[free].setdefault(self.takes[number], set()).add(number)
+        self._count(number, 1)
+
+    def leave(self, number: int) -> None:
+        free, takes = self.bins.free[number], self.takes[number]
+        if not free or not self.bins.items[number]:
+            return
+        self._count(number, -1)
+        self.alike[free][takes].discard(number)
+        if not self.alike[free][takes]:
+            del self.alike[free][takes]
+
+    def find(self, length: int, source: int) -> int | None:
+        """The emptiest bin that can take ``length`` from ``source`` and isn't emptier than it.
+
+        That one gains most, so the search takes fewer steps than with the fullest.
+        """
+        most = self.bins.free[source]
+        for row in np.flatnonzero(self.counts[: most // self.step + 1, length])[::-1].tolist():
+            for free in range(min((row + 1) * self.step - 1, most), row * self.step - 1, -1):
+                for takes, numbers in self.alike[free].items():
+                    if takes >> length & 1:
+                        for number in numbers:
+                            if number != source:
+                                return number
+        return None
+
+
+def in_return(items: list[int], length: int, free: int) -> tuple[int, ...]:
+    """The shortest of none, one or two pieces that make room for ``length``; they are shorter than it."""
+    if length <= free:
+        return ()
+    ordered = sorted(items)
+    found = []
+    for place, one in enumerate(ordered):
+        if length - free <= one < length:
+            found.append((one,))
+        second = bisect_left(ordered, length - free - one, place + 1)
+        if second < len(ordered) and one + ordered[second] < length:
+            found.append((one, ordered[second]))
+    return min(found, key=sum)
 
-def _step(bins: Bins, source: int, underfull: list[int]) -> bool:
+
+def improve(bins: Bins) -> None:
+    """Empty bins by local search: each step makes a fuller bin fuller at the cost of an emptier one.
+
+    One piece is moved, exchanged for a shorter one, or exchanged for two that
+    are shorter together.  Every such step raises the sum of squared fills, so
+    the search ends: when no step is left between any two bins, or when the
+    pieces couldn't fit into fewer bins.
+    """
+    used = sum(map(bool, bins.items))
+    least = -(-sum(map(sum, bins.items)) // bins.capacity)
+    if used == least:
+        return
+    takers, moved = Takers(bins), True
+    while moved:
+        moved = False
+        underfull = [b for b in range(len(bins.items)) if bins.items[b] and bins.free[b]]
+        for source in sorted(underfull, key=lambda b: (-bins.free[b], b)):
+            while _step(bins, takers, source):
+                moved = True
+            used -= not bins.items[source]
+            if used == least:
+                return
+
+
+def _step(bins: Bins, takers: Takers, source: int) -> bool:
     for length in sorted(set(bins.items[source]), reverse=True):
-        target = bins.best_fit(length, other_than=source)
-        if target is not None and bins.free[target] < bins.free[source] + length and bins.items[target]:
-            bins.change(source, remove=(length,))
-            bins.change(target, add=(length,))
+        target = takers.find(length, source)
+        if target is not None:
+            back = in_return(bins.items[target], length, bins.free[target])
+            takers.leave(source)
+            takers.leave(target)
+            bins.change(source, remove=(length,), add=back)
+            bins.change(target, remove=back, add=(length,))
+            takers.enter(source)
+            takers.enter(target)
             return True
-    for target in reversed(underfull):  # the fullest first
-        free = bins.free[target]
-        if target == source or not free or free > bins.free[source] or not bins.items[target]:
-            continue
-        there = sorted(set(bins.items[target]))
-        counts = Counter(bins.items[target])
-        for length in sorted(set(bins.items[source]), reverse=True):
-            # What comes back must be shorter than ``length``, by ``free`` at most.
-            for back in reversed(there):
-                if 0 < length - back <= free:
-                    return _swap(bins, source, target, length, (back,))
-                for second in there:
-                    if second > back or (second == back and counts[back] < 2):
-                        break
-                    if 0 < length - back - second <= free:
-                        return _swap(bins, source, target, length, (back, second))
     return False
 
 
-def _swap(bins: Bins, source: int, target: int, length: int, back: tuple[int, ...]) -> bool:
-    bins.change(source, remove=(length,), add=back)
-    bins.change(target, remove=back, add=(length,))
-    return True
-
-
-def pack(lengths: np.ndarray, capacity: int, tries: int = 200) -> tuple[np.ndarray, np.ndarray]:
+def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of every length: best fit in falling order, then local search."""
     bins = Bins(capacity)
     order = np.argsort(-lengths, kind="stable")
     for length in lengths[order].tolist():
         bins.add(length)
-    improve(bins, tries)
+    improve(bins)
     waiting: dict[int, list[int]] = {}
     for index in order[::-1].tolist():
         waiting.setdefault(int(lengths[index]), []).append(index)

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -150,5 +151,23 @@ def test_local_search_empties_a_bin():
         bins.free.append(0)
         bins._place(number, 10)
         bins.change(number, add=lengths)
-    packing.improve(bins, 10)
+    packing.improve(bins)
     assert sorted(map(sum, bins.items)) == [0, 10, 10]
+
+
+def test_packing_ends_when_no_exchange_is_left():
+    # Between a third and a half of a bin: best fit alone leaves many bins with room.
+    lengths = np.random.default_rng(4).integers(28, 48, 3000)
+    bins, offsets = packing.pack(lengths, 100)
+    items = {}
+    for number, length, offset in sorted(zip(bins.tolist(), lengths.tolist(), offsets.tolist()), key=lambda x: (x[0], x[2])):
+        assert offset == sum(items.setdefault(number, []))
+        items[number].append(length)
+    kinds = Counter(tuple(sorted(x)) for x in items.values())
+    assert max(map(sum, kinds)) <= 100
+    for target in kinds:
+        free = 100 - sum(target)
+        back = {0, *target, *map(sum, combinations(target, 2))}
+        for source in kinds:
+            if sum(source) <= sum(target) and (source != target or kinds[source] > 1):
+                assert not any(0 < length - b <= free for length in source for b in back)
