@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from qualiscope.llm.storage import stored
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
@@ -13,6 +16,25 @@ def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 
 
+def _sections(said: DataFrame, turns: int, size: int) -> DataFrame:
+    """Number the distinct turns of each ``group`` in order and add the ``section`` each belongs to.
+
+    Turns are numbered in lots, each from where the lot before it ends, so no
+    task ever sorts a whole group.
+    """
+    order = ["turn", "speaker", "said"]
+    lots = said.distinct().repartitionByRange("group", *order).withColumn("lot", F.spark_partition_id())
+    lots = stored(lots, "dialogue-lots")
+    earlier = Window.partitionBy("group").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lots.groupBy("group", "lot").agg(F.count(F.lit(1)).alias("turns"), F.sum("bytes").alias("size"))
+    starts = starts.select("group", "lot", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("turns", "size")])
+    before = Window.partitionBy("group", "lot").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = lots.withColumn("number", F.count(F.lit(1)).over(before)).withColumn("at", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
+    # Neither term ever falls, so their sum rises where either does.
+    section = F.floor((F.col("turns") + F.col("number")) / turns) + F.floor((F.col("size") + F.col("at")) / size)
+    return numbered.join(starts, ["group", "lot"]).select(*said.columns, section.alias("section"))
+
+
 def rotate_perspectives(
     turns: DataFrame,
     *,
@@ -22,21 +44,26 @@ def rotate_perspectives(
     text_col: str = "text",
     narrators: tuple[str, ...] = ("system",),
     turns_per_part: int = 64,
+    section_bytes: int = 1 << 22,
 ) -> DataFrame:
     """Render every dialogue once for each participant.
 
     In a participant's rendering its own turns are the assistant's and all
     others are turns of named users.  Turns of ``narrators`` keep their role in
     every rendering and get none of their own.  Returns one row per
-    conversation, participant and part:
+    conversation, participant, part and section:
 
     * ``perspective``: the participant who speaks as the assistant;
     * ``part``: long dialogues go on in further parts of ``turns_per_part``
-      turn numbers each, so that no row grows without bound;
+      turn numbers each;
+    * ``section``: 0, and rising (not always by one) where a part goes on in
+      further rows, as it has more than ``turns_per_part`` turns or
+      ``section_bytes`` of text.  So no row grows without bound, even if turn
+      numbers repeat or are missing;
     * ``text``: the rendered turns, in order;
     * ``trained``: the stretches of ``text`` to learn from, as ``start`` and
       ``length`` in characters: the assistant's words and their end mark.  It is
-      empty where the participant doesn't speak in that part.
+      empty where the participant doesn't speak in that section.
 
     Exactly repeated turns count once.  Turns without a number come last, in a
     part of their own (``part`` null); equal numbers are ordered by speaker and
@@ -53,10 +80,18 @@ def rotate_perspectives(
     speakers = said.filter(~narrated).select("conversation", F.col("speaker").alias("perspective")).distinct()
 
     # Parts are gathered before they meet the speakers: a conversation with very
-    # many turns is spread over its parts.
+    # many turns is spread over its parts, and a part with many over its sections.
     part = F.floor(F.col("turn") / turns_per_part)
+    said = said.withColumn("group", F.struct("conversation", part.alias("part")))
+    said = said.withColumn("bytes", F.octet_length("speaker").cast("long") + F.octet_length("said")).drop("conversation")
+    sizes = said.groupBy("group").agg(F.count(F.lit(1)).alias("turns"), F.sum("bytes").alias("size"))
+    large = stored(sizes.filter((F.col("turns") > turns_per_part) | (F.col("size") > section_bytes)).select("group"), "dialogue-parts")
+    whole = said.withColumn("section", F.lit(0).cast("long"))
+    if not large.isEmpty():
+        cut = _sections(said.join(large, "group", "left_semi"), turns_per_part, section_bytes)
+        whole = whole.join(large, "group", "left_anti").unionByName(cut)
     turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "said")
-    parts = said.groupBy("conversation", part.alias("part")).agg(F.array_sort(F.collect_set(turn)).alias("turns"))
+    parts = whole.groupBy("group", "section").agg(F.array_sort(F.collect_set(turn)).alias("turns")).select("group.*", "section", "turns")
     speakers = speakers.withColumnRenamed("conversation", "its")
     rotated = parts.join(speakers, F.col("conversation").eqNullSafe(F.col("its"))).drop("its")
 
@@ -97,6 +132,7 @@ def rotate_perspectives(
         F.col("conversation").alias(conversation_col),
         "perspective",
         "part",
+        "section",
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"])), "").alias("text"),
         spans.alias("trained"),
     )

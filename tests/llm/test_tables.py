@@ -91,6 +91,25 @@ def test_each_speaker_is_once_the_assistant(spark):
     assert spoken["Bob B", 1] == [] and spoken["unknown", 0] == ["<|im_end|>"]
 
 
+def test_rows_stay_bounded_whatever_the_turn_numbers(spark):
+    # Made-up turns: without conversation or number, all with one number, with long texts, and an ordinary dialogue.
+    turns = [(None, None, "AB"[i % 2], f"lost {i:03}") for i in range(150)] * 2 + [(1, 5, "A", f"same {i:03}") for i in range(100)]
+    turns += [(2, i, "A", f"{i}" * 400) for i in range(6)] + [(3, i, "A", f"short {i}") for i in range(6)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    found = perspectives.rotate_perspectives(frame, turns_per_part=10, section_bytes=1000).collect()
+    texts = {}
+    for r in sorted(found, key=lambda r: r.section):
+        assert r.text.count("<|im_start|>") <= 10 and len(r.text) < 2000
+        texts.setdefault((r.conv_id, r.perspective, r.part), []).append(r.text)
+    said = {k: [t.split("\n")[1].removesuffix("<|im_end|>") for t in "".join(v).split("<|im_start|>")[1:]] for k, v in texts.items()}
+    lost = [f"lost {i:03}" for i in [*range(0, 150, 2), *range(1, 150, 2)]]
+    assert said == {
+        (None, "A", None): lost, (None, "B", None): lost, (1, "A", 0): [f"same {i:03}" for i in range(100)],
+        (2, "A", 0): [f"{i}" * 400 for i in range(6)], (3, "A", 0): [f"short {i}" for i in range(6)],
+    }
+    assert len(texts[3, "A", 0]) == 1
+
+
 def test_shards_move_only_where_weights_change(spark):
     ids = spark.range(20_000).select(F.col("id").cast("string").alias("key"))
     tree = sharding.even_tree(16)
