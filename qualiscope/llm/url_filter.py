@@ -52,11 +52,13 @@ def path_templates(pages: DataFrame, *, levels: int = 4, least_pages: int = 20,
     of digits are wildcards from the start.  Then, level by level from the root,
     a segment stays as it is only if it has ``least_pages`` pages and its share
     of blocked or of allowed pages differs from its siblings' by more than
-    ``distinct`` standard errors.  All other branches merge into one wildcard;
-    so do all segments below the last level.
+    ``distinct`` standard errors.  All other branches merge into one wildcard,
+    ``*`` for those with labelled pages and ``?`` for those without, as labels say
+    nothing about branches they don't occur in.  Segments below the last level
+    merge too.
 
     Returns one row per host and ``shape`` (a path with its digits as wildcards)
-    with its ``template`` and the template's counts ``blocked`` and ``pages``.
+    with its ``template`` and the template's counts ``blocked`` and ``allowed``.
     """
     shape = F.regexp_replace("path", "[0-9]+", "*").alias("shape")
     tree = pages.groupBy("host", shape).agg(
@@ -78,12 +80,13 @@ def path_templates(pages: DataFrame, *, levels: int = 4, least_pages: int = 20,
             return F.abs(F.col(kind) - F.col("pages") * share) > distinct * error
 
         own = (F.col("pages") >= least_pages) & (stands_out("blocked") | stands_out("allowed"))
-        named = branches.select("host", "template", "branch", F.when(own, F.col("branch")).otherwise("*").alias("name"))
+        merged = F.when(F.col("blocked") + F.col("allowed") > 0, "*").otherwise("?")
+        named = branches.select("host", "template", "branch", F.when(own, F.col("branch")).otherwise(merged).alias("name"))
         # A path that has ended has no branch here and keeps its template.
         longer = F.concat("template", F.coalesce(F.concat(F.lit("/"), "name"), F.lit("")))
         tree = tree.join(named, ["host", "template", "branch"], "left").select("host", "shape", *counts, longer.alias("template"))
         tree = stored(tree, "url-templates")
-    totals = tree.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("pages").alias("pages"))
+    totals = tree.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
     return tree.select("host", "shape", "template").join(totals, ["host", "template"])
 
 
@@ -99,9 +102,9 @@ def judge_urls(
     """Allow or block every URL.
 
     The longest fitting rule decides.  Where none fits, the URL's path template
-    does: pages that a rule blocks are the bad examples, and a template is
-    blocked if their share of its pages reaches ``purity``.  The share is
-    smoothed by ``prior`` made-up pages, half of them blocked, so a template
+    does: pages that a rule blocks are the bad examples, those that a rule
+    allows the good ones, and a template is blocked if the bad ones' share of
+    both reaches ``purity``.  The share is smoothed by ``prior`` made-up pages, half of them blocked, so a template
     with little evidence is allowed.
 
     Adds ``host``, ``path``, ``rule`` (null if none fits), ``template`` and
@@ -117,7 +120,7 @@ def judge_urls(
     parts = parts.withColumn("blocked", F.col("rule").isin(*blocking) if blocking else F.when(F.col("rule").isNotNull(), F.lit(False)))
 
     learned = path_templates(parts.select("host", "path", "blocked"), **options)
-    share = (F.col("blocked") + prior / 2) / (F.col("pages") + prior)
+    share = (F.col("blocked") + prior / 2) / (F.col("blocked") + F.col("allowed") + prior)
     learned = learned.select("host", "shape", "template", (share >= purity).alias("impure"))
     judged = parts.withColumn("shape", F.regexp_replace("path", "[0-9]+", "*")).join(learned, ["host", "shape"], "left")
     verdict = F.when(F.coalesce("blocked", F.when(F.col("host") == "", False), "impure"), "block").otherwise("allow")

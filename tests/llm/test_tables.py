@@ -147,6 +147,18 @@ def test_url_rules_and_templates(spark):
     assert found[47].rule is None and found[47].verdict == "block" and found[60].verdict == "allow"
 
 
+def test_templates_are_judged_by_their_labelled_pages(spark):
+    rules = [url_filter.Rule("shop.example", "/buy/1", True), url_filter.Rule("small.example", "/bad/", True)]
+    urls = [f"http://shop.example/buy/{n}" for n in [*range(100, 120), *range(200, 260)]] + [f"http://shop.example/about/{i}" for i in range(40)]
+    urls += [f"http://small.example/bad/{i}" for i in range(12)] + [f"http://small.example/{c}/x" for c in "abcdefgh"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    # Most pages under /buy/ have no rule, but all that have one are blocked.
+    assert {verdicts[i] for i in range(80)} == {"block"} and {verdicts[i] for i in range(80, 120)} == {"allow"}
+    # Small branches without any label don't share the fate of a small blocked one.
+    assert {verdicts[i] for i in range(120, 132)} == {"block"} and {verdicts[i] for i in range(132, 140)} == {"allow"}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
