@@ -277,7 +277,9 @@ def set_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, *, id_col,
         for batch in portions(batches, text=1):
             shingles, first = shingle_sets(batch.column(1), size)
             lists = pa.LargeListArray.from_arrays(first, pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists.cast(pa.list_(pa.int64()))], names=["set_id", "shingles"])
+            found = pa.RecordBatch.from_arrays([batch.column(0), lists.cast(pa.list_(pa.int64()))], names=["set_id", "shingles"])
+            # Another text may have the same document id.
+            yield found.filter(pa.array(set_ids(shingles, first) == batch.column(0).to_numpy()))
 
     shingled = texts.mapInArrow(sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 

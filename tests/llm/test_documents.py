@@ -59,6 +59,17 @@ def test_large_families_are_compared_in_tiles(texts, monkeypatch):
         assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(jaccard_groups(values, 5, 80)[0]))
 
 
+def test_texts_with_one_id_are_compared_by_their_own_words(spark):
+    # Made-up texts: two under each id from 0 to 5, and a near copy of each under an id of its own.
+    rows = []
+    for i in range(12):
+        words = [f"{w}{i}" for w in BASE * 2]
+        words = [f"{w}{n // len(BASE)}" for n, w in enumerate(words)]
+        rows += [(i // 2, " ".join(words)), (100 + i, " ".join([*words[:-1], "other"]))]
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i // 2: i // 2 for i in range(12)} | {100 + i: i // 2 for i in range(12)}
+
+
 def test_one_of_each_group_stays(texts):
     docs = texts([" ".join(BASE), "other words", " ".join(BASE), None])
     kept = ngram_join.keep_one_per_group(docs, ngram_join.near_duplicate_groups(docs))
