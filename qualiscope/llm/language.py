@@ -17,6 +17,9 @@ from qualiscope.llm.words import LETTERS, find_words, fold, hash_spans, hash_wor
 
 UNDETERMINED = "und"
 
+# Characters of a word whose n-grams are taken at once.
+STRETCH = 200
+
 
 @dataclass
 class LanguageModel:
@@ -124,9 +127,15 @@ def fit_language_model(
     words = words.persist()
     try:
         top = words.orderBy(F.desc("n"), "lang", "word").limit(vocabulary).toPandas()
-        framed = F.concat(F.lit(" "), F.substring("word", 1, 40), F.lit(" "))
-        cut = "flatten(transform(sequence(1, {n}), k -> transform(sequence(1, greatest(length(w) - k + 1, 1)), i -> substring(w, i, k))))"
-        grams = words.select("lang", "n", framed.alias("w")).select("lang", "n", F.explode(F.expr(cut.format(n=longest))).alias("gram"))
+        framed = words.select("lang", "n", F.concat(F.lit(" "), "word", F.lit(" ")).alias("w"))
+        # Without spaces between words, one can be as long as a text.  It is cut into
+        # stretches that overlap, so that each n-gram begins in just one.
+        stretch = F.expr(f"explode(transform(sequence(0, (length(w) - 1) div {STRETCH}), s -> struct(s as s, substring(w, int(s * {STRETCH} + 1), {STRETCH + longest - 1}) as w)))")
+        framed = framed.select("lang", "n", stretch.alias("part")).select("lang", "n", "part.*")
+        cut = f"""flatten(transform(sequence(1, {longest}), k -> filter(
+            transform(sequence(1, least({STRETCH}, greatest(length(w) - k + 1, 1))), i -> substring(w, i, k)),
+            g -> s = 0 or length(g) = k)))"""
+        grams = framed.select("lang", "n", F.explode(F.expr(cut)).alias("gram"))
         grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         grams = grams.orderBy(F.desc("n"), "lang", "gram").limit(ngrams).toPandas()
         totals = {row["lang"]: row["n"] for row in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}

@@ -117,6 +117,18 @@ def test_language_of_held_out_texts(spark, texts):
     assert {r.lang_pred for r in language.identify_language(docs, empty).collect()} == {"und"}
 
 
+def test_language_is_learned_from_whole_words(spark, monkeypatch):
+    # Made-up words as long as texts, as in scripts without spaces: only their ends differ.
+    rows = [("語" * 50 + "かなです" * 5, "aa"), ("語" * 50 + "漢字文也" * 5, "bb"), ("abc", "aa")]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_language_model(frame)
+    wanted = {f" {t} "[i : i + n] for t, _ in rows for n in range(1, 6) for i in range(len(t) + 3 - n)}
+    assert set(model.grams) == wanted
+    monkeypatch.setattr(language, "STRETCH", 7)
+    cut = language.fit_language_model(frame)
+    assert set(cut.grams) == wanted and all(np.allclose(cut.grams[g], model.grams[g]) for g in wanted)
+
+
 def test_quality_of_held_out_texts(spark, texts):
     random.seed(2)
     good = [" ".join(random.choices(BASE, k=30)) + "." for _ in range(60)]
