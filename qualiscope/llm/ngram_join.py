@@ -1,8 +1,8 @@
 """Near-duplicate documents by a similarity join on word n-grams.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold.  The join finds every link: parity sketches bring together all pairs
-that can link, and their shingle sets decide.
+threshold.  The join finds every link: sketches of summed hashes bring together
+all pairs that can link, and their shingle sets decide.
 """
 
 from __future__ import annotations
@@ -100,12 +100,12 @@ def set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 def sketch_blocks(shingles: np.ndarray, first: np.ndarray, threshold: Threshold, load: int, neighbour: int):
     """Sketch blocks of many sets at once: their keys, the set of each, and how many each set may leave out.
 
-    Every shingle flips one bit of a wide parity sketch, so the Hamming
-    distance of two sketches is at most the number of shingles that only one of
-    the sets has.  All sets of a size band cut their sketches into the same
-    number of blocks, about ``load`` shingles each.  Two sets that link differ
-    in ``d`` blocks at most, by their largest difference, and so agree in all
-    others.  A set is sketched for its own band (``neighbour`` 0) and for
+    Every shingle falls into one block of a sketch, and a block holds the sum of
+    its shingles' hashes.  So two sketches differ in at most as many blocks as
+    there are shingles that only one of the sets has.  All sets of a size band
+    cut their sketches into the same number of blocks, about ``load`` shingles
+    each.  Two sets that link differ in ``d`` blocks at most, by their largest
+    difference, and so agree in all others.  A set is sketched for its own band (``neighbour`` 0) and for
     partners of the next (1).
     """
     sizes = np.diff(first)
