@@ -1,5 +1,4 @@
--- Contribution rows of the sites in every district of the largest district file's
--- submarket (most mapped sites, then smallest name); every row when none matches.
+-- Contribution rows of the sites in six districts of one submarket; every row when none matches.
 WITH lookup AS (
     SELECT submarket, site_id, arg_max(district, line) AS district
     FROM (
@@ -11,11 +10,11 @@ WITH lookup AS (
     )
     GROUP BY submarket, site_id
 ),
-biggest AS (
-    SELECT submarket FROM lookup GROUP BY submarket ORDER BY count(*) DESC, submarket LIMIT 1
-),
 chosen AS (
-    SELECT DISTINCT l.site_id FROM lookup l JOIN biggest b ON l.submarket = b.submarket
+    SELECT site_id
+    FROM lookup
+    WHERE submarket = 'Calder Harbor Metro'
+      AND district IN ('Airport', 'Eastfield', 'Old Town', 'Uptown', 'Vila Açoreira', 'Westpark')
 )
 SELECT c.*
 FROM contribution c
