@@ -55,6 +55,7 @@ def add_columns(
     keep: Sequence[str] | None = None,
     inputs: Sequence = (),
     size: int = 1 << 24,
+    as_text: bool = True,
 ) -> DataFrame:
     """Add what ``function`` computes from the texts, a bounded portion at a time.
 
@@ -62,13 +63,15 @@ def add_columns(
     ``inputs``, and returns an array for each of ``fields`` (name to type).
     ``keep`` names the columns to keep, all by default; a column named like a
     new one is replaced.  The kept columns travel in one struct, so no name in
-    the data can clash with the ones used here.
+    the data can clash with the ones used here.  With ``as_text`` off, the column
+    keeps its own binary type.
     """
     new = {name.lower() for name in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
     row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
     inside = text_col in kept and docs.schema[text_col].dataType.simpleString() == "string"
-    text = [] if inside else [F.col(f"`{text_col}`").cast("string").alias("text")]
+    given = F.col(f"`{text_col}`")
+    text = [] if inside else [(given.cast("string") if as_text else given).alias("text")]
     sent = docs.select(row, *[c.alias(f"input{i}") for i, c in enumerate(inputs)], *text)
     place, others = (kept.index(text_col) if inside else None), [str(i) for i in range(len(inputs))]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualiscope.llm import (
+    bpe,
     decontamination,
     language,
     neighbours,
@@ -118,3 +119,14 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to take, by their URLs."""
     judged = url_filter.judge_urls(read(spark, root, "pages").select("page_id", "url"), PAGE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is spelled in tokens, and what these say when they are read back."""
+    coded = bpe.encode_texts(read(spark, root, "documents"), keep=("doc_id",))
+    return bpe.decode_tokens(coded).select(
+        "doc_id",
+        F.expr("octet_length(tokens) div 4").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

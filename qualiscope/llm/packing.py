@@ -66,7 +66,7 @@ class KnownWords:
         place = np.searchsorted(self.hashes, hashes)
         new = np.flatnonzero(np.append(self.hashes, 0)[place] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
-            ids, size = encode_words(spell(new), self.tokenizer)
+            ids, size = self.encode(spell(new))
             begin = len(self.ids) + np.cumsum(size) - size
             self.ids = np.append(self.ids, ids)
             self.hashes = np.insert(self.hashes, place[new], hashes[new])
@@ -75,6 +75,10 @@ class KnownWords:
             place = np.searchsorted(self.hashes, hashes)
         return self.begin[place], self.size[place]
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, one after the other, and how many each word has."""
+        return encode_words(words, self.tokenizer)
+
 
 @lru_cache(maxsize=1)
 def known_words(path: str) -> KnownWords:
@@ -98,8 +102,8 @@ def encode_words(words: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.concatenate(sizes)
 
 
-def tokenize(texts: pa.Array, known: KnownWords, end_token: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each followed by ``end_token``, and each text's first one.
+def tokenize(texts: pa.Array, known: KnownWords, end_token: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, each followed by ``end_token`` if there is one, and each text's first one.
 
     For tokenizers whose tokens never span white space, nor ASCII letters,
     digits and marks together: every distinct word between those is encoded once.
@@ -119,10 +123,13 @@ def tokenize(texts: pa.Array, known: KnownWords, end_token: int) -> tuple[np.nda
     lengths = sizes[which]
     ends = np.cumsum(lengths)
     ends = np.append(0, ends)[first]  # tokens before each text, end tokens aside
+    source = np.arange(int(lengths.sum())) + np.repeat(begin[which] - (np.cumsum(lengths) - lengths), lengths)
+    if end_token is None:
+        return known.ids[source], ends
     ids = np.full(int(lengths.sum()) + len(texts), end_token, dtype=np.uint32)
     place = np.ones(len(ids), dtype=bool)
     place[ends[1:] + np.arange(len(texts))] = False
-    ids[place] = known.ids[np.arange(int(lengths.sum())) + np.repeat(begin[which] - (np.cumsum(lengths) - lengths), lengths)]
+    ids[place] = known.ids[source]
     return ids, ends + np.arange(len(ends))
 
 
