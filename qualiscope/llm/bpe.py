@@ -180,10 +180,6 @@ class AutomatonWords(KnownWords):
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.special = {t["content"]: t["id"] for t in stated["added_tokens"]}
-        labels = self.automaton.labels + [""] * (1 + max(self.special.values(), default=0) - self.automaton.size)
-        for label, token in self.special.items():
-            labels[token] = label
-        self.labels = pa.array(labels, pa.string())
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words, one word after the other, and how many each has."""
@@ -259,17 +255,30 @@ class AutomatonWords(KnownWords):
             at -= int(a.length[state[at]])
         return np.array(found[::-1], dtype=np.uint32)
 
-    def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
-        """The labels of each text's tokens, with a blank between them."""
-        labels = pc.take(self.labels, pa.array(ids.astype(np.int64)))
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), labels), " ")
-
 
 @lru_cache(maxsize=1)
 def automaton_words(path: str) -> AutomatonWords:
     return AutomatonWords(path)
 
 
+@lru_cache(maxsize=1)
+def arc_labels(path: str) -> pa.Array:
+    """The label of every token of a tokenizer file; empty where an id isn't used."""
+    with open(path, encoding="utf-8") as file:
+        stated = json.load(file)
+    known = stated["model"]["vocab"] | {t["content"]: t["id"] for t in stated["added_tokens"]}
+    labels = [""] * (max(known.values()) + 1)
+    for label, token in known.items():
+        labels[token] = label
+    return pa.array(labels, pa.string())
+
+
+def read_labels(ids: np.ndarray, first: np.ndarray, labels: pa.Array) -> pa.Array:
+    """The labels of each text's tokens, with a blank between them."""
+    said = pc.take(labels, pa.array(ids.astype(np.int64)))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), said), " ")
+
+
 def _path(tokenizer: str | None) -> str:
     return tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -313,6 +322,6 @@ def decode_tokens(
         column = column.fill_null(b"").cast(pa.large_binary())
         first = np.append(0, np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))) // 4
         ids = np.frombuffer(b"".join(column.to_pylist()), dtype="<u4")
-        return [automaton_words(path).decode(ids, first).cast(pa.string())]
+        return [read_labels(ids, first, arc_labels(path)).cast(pa.string())]
 
     return add_columns(docs, tokens_col, decode, {text: "string"}, keep=keep, size=PORTION_BYTES, as_text=False)

@@ -86,7 +86,8 @@ def test_digests_of_a_whole_table(spark, tmp_path):
 
 def test_known_words_are_forgotten_in_time(monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_TOKENS", 5)
-    known = bpe.automaton_words(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known = bpe.automaton_words(path)
     for text in ("one two three four five six", "seven eight nine ten one", "one two"):
         ids, first = packing.tokenize(pa.array([text]), known, None)
-        assert known.decode(ids, first).to_pylist()[0].replace("</w>", "") == text
+        assert bpe.read_labels(ids, first, bpe.arc_labels(path)).to_pylist()[0].replace("</w>", "") == text
