@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -86,3 +86,14 @@ def add_columns(
     types = [f"row {sent.schema['row'].dataType.simpleString()}", *(f"new{i} {t}" for i, t in enumerate(fields.values()))]
     found = sent.mapInArrow(apply, ", ".join(types))
     return found.select("row.*", *[F.col(f"new{i}").alias(name) for i, name in enumerate(fields)])
+
+
+def keep_rows(docs: DataFrame, text: int, judge: Callable[[DataFrame, str], DataFrame], condition: Column) -> DataFrame:
+    """The rows of ``docs`` whose text meets a condition on columns that ``judge`` adds.
+
+    ``text`` is the place of the text column.  ``judge`` gets the rows under
+    neutral column names, so no column of theirs clashes with a new one.
+    """
+    plain = docs.toDF(*(f"column{i}" for i in range(len(docs.columns))))
+    judged = judge(plain, plain.columns[text]).filter(condition)
+    return judged.select(*plain.columns).toDF(*docs.columns)

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qualiscope.llm.batches import add_columns
+from qualiscope.llm.batches import add_columns, keep_rows
 from qualiscope.llm.storage import stored
-from qualiscope.llm.words import ALPHANUMERIC, hash_words
+from qualiscope.llm.words import ALPHANUMERIC, hash_words, member
 
 # Benchmark text held in memory at once.  A larger benchmark is searched in several passes.
 BENCHMARK_BYTES = 1 << 25
@@ -72,14 +72,6 @@ def index_benchmark(names: list, texts: list, window: int) -> BenchmarkSuffixes:
     return BenchmarkSuffixes(names, window, vocabulary, suffixes, pairs)
 
 
-def member(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in a sorted array, and where."""
-    if not len(ordered):
-        return np.zeros(len(values), dtype=bool), np.zeros(len(values), dtype=np.int64)
-    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return ordered[at] == values, at
-
-
 def search(texts: pa.Array, index: BenchmarkSuffixes, spans: pa.Array, matches: pa.Array) -> list[pa.Array]:
     """Word counts, covered stretches and longest matches of a shard's texts, added to those found before."""
     hashes, first = hash_words(texts, ALPHANUMERIC)
@@ -212,5 +204,5 @@ def find_benchmark_text(
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark passage, with their own columns only."""
-    found = find_benchmark_text(docs.select(F.struct("*").alias("doc"), F.col(options.pop("text_col", "text")).alias("text")), items, **options)
-    return found.filter(F.size("spans") == 0).select("doc.*")
+    text = docs.columns.index(options.pop("text_col", "text"))
+    return keep_rows(docs, text, lambda d, text: find_benchmark_text(d, items, text_col=text, **options), F.size("spans") == 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualiscope.llm.batches import add_columns
-from qualiscope.llm.words import LETTERS, find_words, fold, hash_spans, hash_words, text_buffer
+from qualiscope.llm.words import LETTERS, find_words, fold, hash_spans, hash_words, member, text_buffer
 
 UNDETERMINED = "und"
 
 # Characters of a word whose n-grams are taken at once.
 STRETCH = 200
 
+# Text scored at once, and unseen words whose evidence a Python worker keeps before it starts anew.
+PORTION_BYTES = 1 << 22
+MET_WORDS = 500_000
+
 
 @dataclass
 class LanguageModel:
@@ -45,6 +49,23 @@ class LanguageModel:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages))
 
+    def unseen_many(self, hashes: np.ndarray, spell: Callable[[np.ndarray], Iterator[str]]) -> np.ndarray:
+        """Evidence of distinct words outside the vocabulary, by their sorted hashes.
+
+        ``spell`` gives the words at some of their places; those met before aren't scored again.
+        """
+        met, scores = getattr(self, "met", (np.zeros(0, dtype=np.uint64), np.zeros((0, len(self.languages)))))
+        if len(met) > MET_WORDS:
+            met, scores = met[:0], scores[:0]
+        known, _ = member(hashes, met)
+        new = np.flatnonzero(~known)
+        if len(new):
+            found = np.array([self.unseen(w) for w in spell(new)]).reshape(len(new), len(self.languages))
+            place = np.searchsorted(met, hashes[new])
+            met, scores = np.insert(met, place, hashes[new]), np.insert(scores, place, found, axis=0)
+        self.met = met, scores
+        return scores[np.searchsorted(met, hashes)]
+
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of every text."""
         column = pc.utf8_lower(column.cast(pa.large_string()))
@@ -57,9 +78,9 @@ class LanguageModel:
         if len(hashes) and self.languages:
             at = np.minimum(np.searchsorted(self.word_hashes, hashes), max(len(self.word_hashes) - 1, 0))
             known = self.word_hashes[at] == hashes if len(self.word_hashes) else np.zeros(len(hashes), dtype=bool)
-            _, one, which = np.unique(hashes[~known], return_index=True, return_inverse=True)
-            words = (_word(data, folded, int(s)) for s in starts[~known][one])
-            new = np.array([self.unseen(w) for w in words]).reshape(len(one), len(self.languages))
+            distinct, one, which = np.unique(hashes[~known], return_index=True, return_inverse=True)
+            begins = starts[~known][one]
+            new = self.unseen_many(distinct, lambda some: (_word(data, folded, int(s)) for s in begins[some]))
             for k in range(len(self.languages)):
                 total[:, k] = np.bincount(of[known], self.word_scores[at[known], k], minlength=len(column))
                 total[:, k] += np.bincount(of[~known], new[which, k], minlength=len(column))
@@ -175,4 +196,4 @@ def identify_language(
         languages, scores = shared.value.predict(texts)
         return [pa.array(languages, pa.string()), pa.array(scores)]
 
-    return add_columns(docs, text_col, predict, {lang_pred: "string", score: "double"}, keep=keep)
+    return add_columns(docs, text_col, predict, {lang_pred: "string", score: "double"}, keep=keep, size=PORTION_BYTES)

@@ -26,7 +26,7 @@ WORDS_AT_ONCE = 500
 FREE_CLASSES = 1024
 
 # Tokens of known words that a Python worker keeps before it starts anew.
-KNOWN_TOKENS = 8_000_000
+KNOWN_TOKENS = 4_000_000
 
 # ASCII letters, digits and other marks, between which words are cut.  The
 # apostrophe is in none, as it starts suffixes like 's, nor is the bar of
@@ -53,7 +53,7 @@ class KnownWords:
 
     def forget(self) -> None:
         self.hashes = np.zeros(0, dtype=np.uint64)  # sorted
-        self.begin = self.size = np.zeros(0, dtype=np.int64)  # place in ``ids``
+        self.begin = self.size = np.zeros(0, dtype=np.int32)  # place in ``ids``
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def find(self, hashes: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +73,7 @@ class KnownWords:
             self.begin = np.insert(self.begin, place[new], begin)
             self.size = np.insert(self.size, place[new], size)
             place = np.searchsorted(self.hashes, hashes)
-        return self.begin[place], self.size[place]
+        return self.begin[place].astype(np.int64), self.size[place].astype(np.int64)
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words, one after the other, and how many each word has."""
