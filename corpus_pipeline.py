@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualiscope.llm import decontamination, language, ngram_join, packing, quality
+from qualiscope.llm.batches import keep_rows
 from qualiscope.llm.jobs import read
 from qualiscope.llm.storage import stored
 
@@ -17,15 +18,15 @@ from qualiscope.llm.storage import stored
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; texts without letters go, and so do unclear mixtures."""
     model = language.fit_language_model(docs)
-    found = language.identify_language(docs.select(F.struct("*").alias("doc"), "text"), model, keep=("doc",))
-    return found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.4)).select("doc.*")
+    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.4)
+    return keep_rows(docs, docs.columns.index("text"), lambda d, text: language.identify_language(d, model, text_col=text), known)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble those labelled as good more than those labelled as bad."""
     model = quality.fit_quality_model(docs, read(spark, sf_dir, "labels"))
-    found = quality.score_quality(docs.select(F.struct("*").alias("doc"), "text"), model, keep=("doc",))
-    return found.filter("score >= 0.5").select("doc.*")
+    good = F.col("score") >= 0.5
+    return keep_rows(docs, docs.columns.index("text"), lambda d, text: quality.score_quality(d, model, text_col=text), good)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
