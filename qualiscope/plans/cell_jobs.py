@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from qualiscope.operators import cells as c
+from qualiscope.operators import forecast
 from qualiscope.plans.report import report_sections
 from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
@@ -142,3 +145,12 @@ def node_report(cells_all: DataFrame, node: str | None = None, bands=None, secto
 def node_detail_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole node detail page as one sectioned result: facets, summary, matrix and band trends."""
     return node_report(stored_base(spark, root))
+
+
+def cell_traffic_forecast(spark: SparkSession, root: str, as_of=dt.date(2025, 4, 1)) -> DataFrame:
+    """Every cell's traffic in the coming week, and how well the last two weeks were predicted.
+
+    The volumes are read for the level, the backtest and the forecast, so they are stored once.
+    """
+    volumes = forecast.daily_volumes(c.cell_kpis(Tables(spark, root).cell_counters), as_of)
+    return forecast.cell_traffic_forecast(stored_copy(volumes, "cell_volumes"), as_of)

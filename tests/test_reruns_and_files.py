@@ -13,6 +13,7 @@ from qualiscope.plans import offender_jobs, site_jobs
 from qualiscope.sources import files
 from qualiscope.sources.tables import SCHEMAS, read_table
 from qualiscope.streaming import cell_kpis as ck
+from tests.compare import assert_same_rows
 from tests.test_plans import final_plan
 
 
@@ -50,16 +51,18 @@ def test_replayed_and_half_written_batches_count_once(spark, sf001):
     counters = read_table(spark, sf001, "cell_counters")
     first, second = counters.filter("node < 'M'"), counters.filter("node >= 'M' or dl_kbytes is null")
     table = os.path.join(scratch(), "kpis")
-    ck.append_batch(first, 0, table)
-    ck.append_batch(first, 0, table)  # replayed after a restart
-    half = cells.counter_sums(second).withColumns({"batch": F.lit(1).cast("long"), "attempt": F.lit("broken")})
-    half.write.mode("append").partitionBy("batch", "attempt").parquet(table)
-    compacted = ck.compact_cell_kpis(spark, table, os.path.join(scratch(), "compacted"))
-    ck.append_batch(second, 1, table)
-    wanted = cells.cell_kpis(first.unionByName(second)).groupBy().agg(F.count(F.lit(1)), F.round(F.sum("dl_gb"), 1)).first()
-    for base in (None, compacted):
-        now = ck.read_cell_kpis(spark, table, base)
-        assert now.groupBy().agg(F.count(F.lit(1)), F.round(F.sum("dl_gb"), 1)).first() == wanted
+    ck.upsert_batch(first, 0, table)
+    before = ck.current_versions(spark, table)
+    ck.upsert_batch(first, 0, table)  # replayed after a restart
+    assert ck.current_versions(spark, table) == before
+    # A batch that broke off has left rows but hasn't published them.
+    half = cells.counter_sums(second).withColumn("week", F.lit("2025-01-06"))
+    half.write.partitionBy("week").parquet(os.path.join(table, "version=broken"))
+    ck.upsert_batch(second, 1, table)
+    assert_same_rows(
+        ck.read_cell_kpis(spark, table).orderBy("ts", "node", "cell").collect(),
+        cells.cell_kpis(first.unionByName(second)).orderBy("ts", "node", "cell").collect(),
+    )
 
 
 def test_district_files_follow_csv_rules(spark):

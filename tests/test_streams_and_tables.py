@@ -179,25 +179,18 @@ def write_json_records_to(df):
     return write_json_records(df, os.path.join(scratch(), "records"))
 
 
-def test_cell_kpi_compaction_keeps_the_current_table(spark):
-    work = scratch()
-    inbox, table, checkpoint = (os.path.join(work, d) for d in ("in", "table", "checkpoint"))
-    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
-    first = counters(spark, [(d1, "G1", "F1_N077A_1", 100.0, 1000.0, 1.0, None), (d2, "G2", "F2_N005B_1", 5.0, 50.0, 2.0, 1.0)])
-    # A late partial row for a key already compacted, and a new key.
-    second = counters(spark, [(d1, "G1", "F1_N077A_1", 10.0, 9000.0, 3.0, 2.0), (d2, "G3", "F3_N077C_3", 1.0, 1.0, 1.0, None)])
-
-    def run():
-        stream = ck.counter_stream(spark, inbox + "/*", glob="*.parquet")
-        ck.start_cell_kpis_stream(stream, table, checkpoint).awaitTermination()
-
-    first.write.parquet(os.path.join(inbox, "part1"))
-    run()
-    compacted = ck.compact_cell_kpis(spark, table, os.path.join(work, "compacted1"))
-    second.write.parquet(os.path.join(inbox, "part2"))
-    run()
-    expected = cells.cell_kpis(first.unionByName(second)).collect()
-    assert_same_rows(ck.read_cell_kpis(spark, table, compacted).collect(), expected)
-    again = ck.compact_cell_kpis(spark, table, os.path.join(work, "compacted2"), compacted)
-    assert_same_rows(ck.read_cell_kpis(spark, table, again).collect(), expected)
-    assert_same_rows(ck.read_cell_kpis(spark, table).collect(), expected)
+def test_each_batch_rewrites_only_the_weeks_it_touches(spark):
+    table = os.path.join(scratch(), "table")
+    weeks = [dt.date(2025, 3, 3), dt.date(2025, 3, 10), dt.date(2025, 3, 12)]  # two of them in one week
+    first = counters(spark, [(d, "G1", "F1_N077A_1", 100.0, 1000.0, 1.0, None) for d in weeks])
+    ck.upsert_batch(first, 0, table)
+    before = ck.current_versions(spark, table)[1]
+    late = counters(spark, [(weeks[2], "G1", "F1_N077A_1", 10.0, 9000.0, 3.0, 2.0), (weeks[2], "G2", "F2_N005B_1", 1.0, 1.0, 1.0, None)])
+    ck.upsert_batch(late, 1, table)
+    last, after = ck.current_versions(spark, table)
+    assert last == 1 and set(after) == {"2025-03-03", "2025-03-10"}
+    assert after["2025-03-03"] == before["2025-03-03"] and after["2025-03-10"] != before["2025-03-10"]
+    assert_same_rows(ck.read_cell_kpis(spark, table).collect(), cells.cell_kpis(first.unionByName(late)).collect())
+    # One stored row per key, whatever number of deliveries.
+    stored = spark.read.parquet(os.path.join(table, f"version={after['2025-03-10']}"))
+    assert stored.count() == stored.select("ts", "node", "cell").distinct().count() == 3
