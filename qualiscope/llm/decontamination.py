@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from qualiscope.llm.batches import add_columns, keep_rows
 from qualiscope.llm.storage import stored
-from qualiscope.llm.words import ALPHANUMERIC, hash_words, member
+from qualiscope.llm.words import ALPHANUMERIC, hash_runs, hash_words, member
 
 # Benchmark text held in memory at once.  A larger benchmark is searched in several passes.
 BENCHMARK_BYTES = 1 << 25
@@ -33,7 +33,8 @@ class BenchmarkSuffixes:
     ``vocabulary`` is sorted; a word's number is its place there plus 1.
     ``suffixes[n]`` holds the suffixes of ``n`` words as (distinct keys, first
     entry of each in the items, items).  ``pairs`` are the word pairs that
-    begin a suffix, and ``None`` if a suffix of one word exists.
+    begin a suffix, and ``None`` if a suffix of one word exists.  ``repeating``
+    has the words of the items in which two windows overlap alike.
     """
 
     names: list
@@ -41,6 +42,7 @@ class BenchmarkSuffixes:
     vocabulary: np.ndarray
     suffixes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
     pairs: np.ndarray | None
+    repeating: dict[int, np.ndarray]
 
 
 def text_keys(numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -69,7 +71,25 @@ def index_benchmark(names: list, texts: list, window: int) -> BenchmarkSuffixes:
         if length > 1:
             heads.append(numbers[starts] * (len(vocabulary) + 1) + numbers[starts + 1])
     pairs = None if 1 in suffixes else np.unique(np.concatenate(heads)) if heads else np.zeros(0, dtype=np.int64)
-    return BenchmarkSuffixes(names, window, vocabulary, suffixes, pairs)
+    repeating = {}
+    for item in np.flatnonzero(counts).tolist():
+        words, part = numbers[first[item] : first[item + 1]], int(lengths[item]) - 1
+        if not part or len(np.unique(hash_runs(words, part))) < len(words) - part + 1:
+            repeating[item] = words
+    return BenchmarkSuffixes(names, window, vocabulary, suffixes, pairs, repeating)
+
+
+def longest_common(text: np.ndarray, item: np.ndarray) -> tuple[int, int]:
+    """Place in ``text`` and length of its first longest run of words that ``item`` has too."""
+    low, high, place = 0, min(len(text), len(item)), 0
+    while low < high:
+        middle = (low + high + 1) // 2
+        common = np.flatnonzero(np.isin(hash_runs(text, middle), hash_runs(item, middle)))
+        if len(common):
+            low, place = middle, int(common[0])
+        else:
+            high = middle - 1
+    return place, low
 
 
 def search(texts: pa.Array, index: BenchmarkSuffixes, spans: pa.Array, matches: pa.Array) -> list[pa.Array]:
@@ -124,10 +144,16 @@ def search(texts: pa.Array, index: BenchmarkSuffixes, spans: pa.Array, matches:
     place, item, length = (np.concatenate([*x, np.zeros(0, dtype=np.int64)]).astype(np.int64) for x in (places, items, lengths))
     order = np.lexsort((place, item))
     place, item, length = place[order], item[order], length[order]
-    # Matches of one item that begin at neighbouring words are parts of a longer one.
+    # Matches of one item that begin at neighbouring words are parts of a longer one,
+    # unless the item repeats itself and has them in different places.
     heads = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(item, prepend=-1) != 0))
     words = np.diff(np.append(heads, len(place))) - 1 + length[heads]
-    place, name = place[heads], [index.names[i] for i in item[heads].tolist()]
+    place = place[heads]
+    for at in np.flatnonzero(np.isin(item[heads], list(index.repeating))).tolist():
+        start = place[at]
+        after, words[at] = longest_common(numbers[start : start + words[at]], index.repeating[int(item[heads[at]])])
+        place[at] += after
+    name = [index.names[i] for i in item[heads].tolist()]
     of = np.searchsorted(begin, place, side="right") - 1
     best: list[dict] = [{m["item"]: m for m in old} for old in matches.to_pylist()]
     for row, match in zip(of.tolist(), zip(name, (place - begin[of]).tolist(), words.tolist())):
@@ -174,7 +200,7 @@ def find_benchmark_text(
     * ``n_words``: the document's words;
     * ``spans``: the stretches of words covered by matches, in order;
     * ``matches``: per item found, its id as text and the place and length of
-      its longest match: the longest stretch all of whose windows the item has.
+      its longest match, which the item has word for word.
 
     Null and empty texts have no words and match nothing; so do null and empty
     items.  Items without an id cover words but aren't listed.  Items with the

@@ -147,3 +147,13 @@ def hash_spans(folded: np.ndarray, starts: np.ndarray) -> np.ndarray:
         hashes[at:to] = mix(np.diff(sums[np.append(local, len(piece))]) * _power_table(_INVERSE, len(piece))[local])
         at = to
     return hashes
+
+
+def hash_runs(numbers: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` numbers; equal runs have equal hashes."""
+    if length > len(numbers):
+        return np.zeros(0, dtype=np.uint64)
+    sums = np.zeros(len(numbers) + 1, dtype=np.uint64)
+    np.cumsum(mix(numbers.astype(np.uint64)) * _power_table(_MULTIPLIER, len(numbers))[: len(numbers)], out=sums[1:])
+    runs = sums[length:] - sums[: len(sums) - length]
+    return runs * _power_table(_INVERSE, len(runs))[: len(runs)]
