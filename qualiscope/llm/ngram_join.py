@@ -1,8 +1,12 @@
 """Near-duplicate documents by a similarity join on word n-grams.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold.  The join finds every link: sketches of summed hashes bring together
-all pairs that can link, and their shingle sets decide.
+threshold.  The join finds every link: parity sketches bring together all pairs
+that can link, and their shingle sets decide.
+
+A parity sketch is a row of bits in which every shingle flips one.  Shingles
+that two sets share flip the same bits in both, so the sketches differ in no
+more bits than there are shingles in only one of the sets.
 """
 
 from __future__ import annotations
@@ -32,6 +36,15 @@ TILE_SHINGLES = 2_000_000
 # parts of a tile's size, beyond that only where they share a sketch block.
 WHOLE_PARTS = 16
 
+# Bits of a sketch block by which sets meet, and of the short sketches compared in a tile.
+BLOCK_BITS = 1 << 16
+TILE_BITS = 1024
+
+# Sets held by more documents than this are sent to every task at the end, and
+# so are at most that many of them; the rest are joined by a shuffle.
+COMMON_SETS = 10_000
+COMMON_ROWS = 1000
+
 # Up to this many ids are sent to every task to pick out the texts to compare;
 # more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -98,15 +111,14 @@ def set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def sketch_blocks(shingles: np.ndarray, first: np.ndarray, threshold: Threshold, load: int, neighbour: int):
-    """Sketch blocks of many sets at once: their keys, the set of each, and how many each set may leave out.
-
-    Every shingle falls into one block of a sketch, and a block holds the sum of
-    its shingles' hashes.  So two sketches differ in at most as many blocks as
-    there are shingles that only one of the sets has.  All sets of a size band
-    cut their sketches into the same number of blocks, about ``load`` shingles
-    each.  Two sets that link differ in ``d`` blocks at most, by their largest
-    difference, and so agree in all others.  A set is sketched for its own band (``neighbour`` 0) and for
-    partners of the next (1).
+    """Blocks of many sets' parity sketches: their keys, the set of each, and how many each set may leave out.
+
+    All sets of a size band have sketches of the same number of blocks, for
+    about ``load`` shingles each, and ``BLOCK_BITS`` bits a block.  Blocks with
+    the same bits have the same key.  Two sets that link differ in ``d`` bits
+    at most, by their largest difference, and so agree in all blocks but ``d``.
+    A set is sketched for its own band (``neighbour`` 0) and for partners of
+    the next (1).
     """
     sizes = np.diff(first)
     used = np.flatnonzero(sizes)
@@ -135,14 +147,46 @@ def sketch_blocks(shingles: np.ndarray, first: np.ndarray, threshold: Threshold,
     begins = np.flatnonzero(np.diff(block, prepend=-1))
     content = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.uint64)
     if len(begins):
-        content[block[begins]] = np.add.reduceat(mix(shingles), begins)
+        # A bit flipped twice is as it was, and so is the sum of its numbers without carry.
+        content[block[begins]] = np.bitwise_xor.reduceat(mix(shingles % np.uint64(BLOCK_BITS) + np.uint64(1)), begins)
     place = np.arange(len(content)) - np.repeat(ends - blocks, blocks)
     keys = mix(content + mix((place + (np.repeat(band, blocks) << 40)).view(np.uint64)))
     return keys, np.repeat(used, blocks), np.repeat(spare, blocks)
 
 
+def parity_sketches(shingles: np.ndarray, first: np.ndarray, bits: int = TILE_BITS) -> np.ndarray:
+    """A short parity sketch of every set, as rows of 64-bit words."""
+    of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    flips = np.bincount(of * bits + (shingles % np.uint64(bits)).astype(np.int64), minlength=(len(first) - 1) * bits)
+    return np.packbits((flips & 1).astype(np.uint8).reshape(-1, bits), axis=1).view(np.uint64)
+
+
+def may_link(shingles: np.ndarray, first: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """Which sets have another one that they can link with, by the Hamming distance of their sketches."""
+    sizes, sketches = np.diff(first), parity_sketches(shingles, first)
+    found = np.zeros(len(sizes), dtype=bool)
+    for number in range(len(sizes)):
+        apart = np.bitwise_count(sketches ^ sketches[number]).sum(axis=1, dtype=np.int64)
+        near = apart <= threshold.largest_difference(sizes + sizes[number])
+        near[number] = False
+        found[number] = near.any()
+    return found
+
+
 def linked_in(shingles: np.ndarray, first: np.ndarray, threshold: Threshold) -> Iterator[tuple[int, int]]:
     """Compare some sets, all with all, and yield links that join each cluster of linked sets."""
+    left = may_link(shingles, first, threshold)
+    if not left.all():
+        number = np.flatnonzero(left)
+        if len(number):
+            shingles = shingles[np.repeat(left, np.diff(first))]
+            for a, b in _linked(shingles, np.append(0, np.cumsum(np.diff(first)[left])), threshold):
+                yield int(number[a]), int(number[b])
+        return
+    yield from _linked(shingles, first, threshold)
+
+
+def _linked(shingles: np.ndarray, first: np.ndarray, threshold: Threshold) -> Iterator[tuple[int, int]]:
     sizes = np.diff(first)
     count = len(sizes)
     owner = np.repeat(np.arange(count), sizes)
@@ -338,12 +382,18 @@ def near_duplicate_groups(
     groups = stored(groups, "ngram-join-groups")
     links = set_links(docs, classes, groups, threshold=similarity, **options)
     roots = connected_components(links, "a", "b")  # node, root
-    found = classes.join(roots, classes["set_id"] == roots["node"], "left")
-    found = found.withColumn("cluster", F.coalesce("root", "set_id"))
-    first = found.filter("n_shingles > 0").groupBy("cluster").agg(F.min("doc").alias("first"))
+    sets = classes.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.count(F.lit(1)).alias("rows"))
+    sets = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("cluster", F.coalesce("root", "set_id"))
+    first = sets.groupBy("cluster").agg(F.min("doc").alias("component_id"))
+    named = stored(sets.join(first, "cluster").select("set_id", "rows", "component_id"), "ngram-join-components")
+    # A text with very many copies is looked up where its rows are, not gathered in one task.
+    common = F.col("rows") > max(COMMON_ROWS, classes.count() // COMMON_SETS)
+    often = F.broadcast(named.filter(common).drop("rows"))
+    found = classes.filter("n_shingles > 0")
     return (
-        found.join(first, "cluster", "left")
-        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc")))
+        found.join(often, "set_id")
+        .unionByName(found.join(often, "set_id", "left_anti").join(named.filter(~common).drop("rows"), "set_id"))
+        .unionByName(classes.filter("n_shingles = 0").withColumn("component_id", F.col("doc")))
         .select(F.col("doc").alias(id_col), "n_shingles", "component_id")
     )
 
