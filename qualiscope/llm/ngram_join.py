@@ -37,7 +37,9 @@ TILE_SHINGLES = 2_000_000
 WHOLE_PARTS = 16
 
 # Bits of a sketch block by which sets meet, and of the short sketches compared in a tile.
-BLOCK_BITS = 1 << 16
+# A block may hold one shingle only, so it has far more bits than there are documents, or
+# unrelated ones would meet; only the flipped bits are ever held.
+BLOCK_BITS = 1 << 60
 TILE_BITS = 1024
 
 # Sets held by more documents than this are sent to every task at the end, and
