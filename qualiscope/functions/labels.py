@@ -21,9 +21,16 @@ def compact(x: Column) -> Column:
     )
 
 
-def failures_label(c) -> Column:
-    """'0' for invalid or negative; else the rounded count, compacted from 1000 up."""
+def failures_label(c, rounded: bool = True) -> Column:
+    """'0' for invalid or negative; else the count, compacted from 1000 up.
+
+    The offender table shows whole counts; the site page leaves them unrounded.
+    """
     x = col_of(c)
+    if not rounded:
+        plain = F.regexp_replace(x.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+        plain = F.when(x == 0, F.lit("0")).otherwise(plain)
+        return F.when(~is_finite(x) | (x < 0), F.lit("0")).when(x >= 1000, compact(x)).otherwise(plain)
     n = round_half_up(x, 0)
     return (
         F.when(~is_finite(x) | (x < 0), F.lit("0"))

@@ -24,14 +24,14 @@ def is_finite(c) -> Column:
 
 
 def clean_nonnegative(c) -> Column:
-    """Null, NaN, +-infinity and negatives become 0; other values pass."""
-    c = col_of(c)
+    """Null, NaN, +-infinity, negatives and text that isn't a number become 0; other values pass."""
+    c = col_of(c).try_cast("double")
     return F.when(is_finite(c) & (c > 0), c).otherwise(F.lit(0.0))
 
 
 def clean_signed(c) -> Column:
-    """Null, NaN and +-infinity become 0; negatives survive."""
-    c = col_of(c)
+    """Null, NaN, +-infinity and text that isn't a number become 0; negatives survive."""
+    c = col_of(c).try_cast("double")
     return F.when(is_finite(c), c).otherwise(F.lit(0.0))
 
 

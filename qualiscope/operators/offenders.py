@@ -20,7 +20,7 @@ from qualiscope.functions.numeric import clean_nonnegative, clean_signed, round_
 from qualiscope.functions.util import lookup_or_self
 from qualiscope.operators.aggregates import keyed_totals
 from qualiscope.operators.filters import filter_contribution, level_for, resolve_metric
-from qualiscope.operators.lookups import attach_district, sites_in_districts
+from qualiscope.operators.lookups import attach_district, district_lookup, sites_in_districts
 
 CRITERIA = ("contribution", "failures")
 
@@ -308,3 +308,23 @@ def submarket_offenders_all(
         "submarket", "rank", "site_id", "avg_failures", "total_failures", "avg_contribution", "total_contribution",
         "record_count", "cluster", "share_pct", "severity", "district",
     )
+
+
+def district_worklists(contribution: DataFrame, district_map: DataFrame, limit: int = 1000, catalog: dict[str, str] | None = None) -> DataFrame:
+    """Each district's worst sites for every metric, over all focus levels, with the vendor to call.
+
+    Sites belong to the district that their submarket's file gives them; those
+    without one are on no list.
+    """
+    catalog = SITE_CATALOG if catalog is None else catalog
+    placed = district_lookup(district_map).filter("district != ''")
+    rows = filter_contribution(contribution, level=None, catalog=catalog).join(placed, ["submarket", "site_id"])
+    keys = ["submarket", "district", "metric", "site_id"]
+    totals = keyed_totals(rows, keys, SITE_MEASURES, ["cluster", "vendor"])
+    place = F.row_number().over(Window.partitionBy(*keys[:3]).orderBy(*offender_order("contribution")))
+    ranked = totals.withColumn("rank", place).filter(F.col("rank") <= int(limit))
+    return clean_offender_measures(ranked).select(
+        "submarket", "district", lookup_or_self(catalog, "metric").alias("metric"), "rank", "site_id",
+        "avg_failures", "total_failures", "avg_contribution", "total_contribution", "record_count",
+        "cluster", "vendor", "earliest_period", "latest_period",
+    )

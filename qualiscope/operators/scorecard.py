@@ -192,6 +192,25 @@ def _rolled_up(facts: DataFrame, dim: DataFrame, keys: list) -> DataFrame:
     return rolled.withColumn("value", value).withColumn("impact", impact("metric", "value"))
 
 
+def with_total_impact(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``total_impact``, the sum of the given impact columns; a null one counts as 0."""
+    return rows.withColumn("total_impact", sum((F.coalesce(F.col(c), F.lit(0.0)) for c in columns), F.lit(0.0)))
+
+
+def impact_sheet(rollup: DataFrame) -> DataFrame:
+    """Each market's lost points per day, one column per metric that has a penalty curve, with their total.
+
+    ``metric_count`` tells how many of the columns have a value.  Metrics
+    without a curve add nothing, but their markets have a row all the same.
+    """
+    metrics = dict(sorted((curve.column, metric) for metric, curve in IMPACT_CURVES.items()))
+    sheet = rollup.groupBy("day", "market").agg(
+        *[F.max(F.when(F.col("metric") == metric, F.col("impact"))).alias(c) for c, metric in metrics.items()]
+    )
+    present = sum((F.col(c).isNotNull().cast("int") for c in metrics), F.lit(0))
+    return with_total_impact(sheet, list(metrics)).withColumn("metric_count", present)
+
+
 def scorecard_history(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """The scorecard of every period grain and reporting level, from nation to submarket.
 

@@ -139,3 +139,9 @@ def submarket_offender_report(
 def metric_correlation(spark: SparkSession, root: str) -> DataFrame:
     """How strongly the sites' mean failures of every two metrics go together."""
     return correlation.metric_correlation(Tables(spark, root).contribution)
+
+
+def district_worklists(spark: SparkSession, root: str) -> DataFrame:
+    """A worklist for every district: its worst sites for each metric, with the vendor to call."""
+    t = Tables(spark, root)
+    return off.district_worklists(t.contribution, t.district_map)

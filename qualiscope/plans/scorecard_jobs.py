@@ -85,3 +85,9 @@ def market_change_drivers(spark: SparkSession, root: str) -> DataFrame:
 def index_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Alert list: runs of days on which an index stayed below its yellow target."""
     return sc.index_breaches(Tables(spark, root).index_status)
+
+
+def impact_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The analysts' daily sheet of lost points per market, straight from the metric vault."""
+    t = Tables(spark, root)
+    return sc.impact_sheet(sc.metric_rollup(t.metric_facts, t.metric_dim, AS_OF))
