@@ -79,6 +79,47 @@ def market_impact_ranking(
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(*RANKING_COLUMNS)
 
 
+def impact_report(
+    scorecard: DataFrame, start=None, end=None, market: str | None = None, metric: str | None = None, limit: int = 20
+) -> DataFrame:
+    """The worst markets with every metric's mean and latest value and lost points.
+
+    Markets are ranked as in ``market_impact_ranking``.  The latest value is
+    the greatest one on the last day that has any.
+    """
+    ranked = market_impact_ranking(scorecard, start, end, market, metric, limit)
+    ranked = ranked.select("rank", F.col("market").alias("_market"), "total_impact")
+    per_day = _scored(scorecard, start, end, market, metric).groupBy("market", "metric", "day").agg(
+        F.sum("value").alias("sum"), F.count("value").alias("n"), F.max("value").alias("value"),
+        F.sum("impact").alias("impact"), F.count(F.lit(1)).alias("rows"),
+    )
+    per_metric = per_day.groupBy("market", "metric").agg(
+        F.try_divide(F.sum("sum"), F.sum("n")).alias("avg_value"),
+        round_half_up(F.coalesce(F.sum("impact"), F.lit(0.0)), 2).alias("metric_impact"),
+        F.max(F.when(F.col("n") > 0, F.struct("day", "value"))).alias("latest"),
+        F.sum("rows").alias("record_count"),
+    )
+    return per_metric.join(ranked, F.col("market").eqNullSafe(F.col("_market"))).select(
+        "rank", "market", "total_impact", "metric", lookup_or_self(SCORECARD_CATALOG, "metric").alias("label"), "avg_value",
+        "metric_impact", F.col("latest.day").alias("latest_day"), F.col("latest.value").alias("latest_value"), "record_count",
+    )
+
+
+def refreshed_scorecard(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored scorecard with every day, market and metric that ``fresh`` has replaced or added.
+
+    ``fresh`` has one row per day, market and metric.  ``status`` tells what
+    became of a row: 'updated', 'new' or 'kept'.  Impacts are computed anew.
+    """
+    keys = ["day", "market", "metric"]
+    known = stored.select(*keys).distinct().withColumn("known", F.lit(True))
+    status = F.when(F.col("known"), F.lit("updated")).otherwise(F.lit("new"))
+    taken = fresh.join(known, keys, "left").withColumn("status", status)
+    kept = stored.join(fresh.select(*keys), keys, "left_anti").withColumn("status", F.lit("kept"))
+    columns = [*keys, "num", "den", "value", impact("metric", "value").alias("impact"), "status"]
+    return taken.select(*columns).unionByName(kept.select(*columns))
+
+
 def market_detail(scorecard: DataFrame, market: str | None = None, start=None, end=None) -> DataFrame:
     """Per market, day and metric: the day's value, its impact and the day's total impact."""
     scored = _scored(scorecard, start, end, market)

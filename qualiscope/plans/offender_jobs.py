@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qualiscope.operators import correlation
 from qualiscope.operators import markets as mk
 from qualiscope.operators import offenders as off
-from qualiscope.sources.sinks import stored_copy
+from qualiscope.sources.sinks import stored_copy, write_parts
 from qualiscope.sources.tables import Tables
 
 AS_OF = dt.date(2025, 4, 1)
@@ -127,12 +127,18 @@ def offender_page(
 
 
 def submarket_offender_report(
-    spark: SparkSession, root: str, submarket: str = DEFAULT_SUBMARKET, districts=DEFAULT_DISTRICTS
+    spark: SparkSession, root: str, submarket: str = DEFAULT_SUBMARKET, districts=DEFAULT_DISTRICTS, folder: str | None = None
 ) -> DataFrame:
-    """The offender page of a submarket's chosen districts; its actual trend is written beside it."""
+    """The offender page of a submarket's chosen districts.
+
+    Its actual trend is written to ``folder`` as ``market_actual_trend``, by
+    default under the shared work folder.
+    """
+    from qualiscope.session import new_output_path
+
     t = Tables(spark, root)
     offenders, trend = offender_page(t.contribution, t.district_map, submarket, districts)
-    stored_copy(trend, "submarket_actual_trend")
+    write_parts({"market_actual_trend": trend}, folder or new_output_path(spark, "submarket_offenders"))
     return offenders
 
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from qualiscope.operators import scorecard as sc
-from qualiscope.sources.sinks import stored_copy
+from qualiscope.session import new_output_path
+from qualiscope.sources.sinks import stored_copy, write_parts
 from qualiscope.sources.tables import Tables
 
 AS_OF = dt.date(2025, 4, 1)
@@ -91,3 +92,30 @@ def impact_sheet(spark: SparkSession, root: str) -> DataFrame:
     """The analysts' daily sheet of lost points per market, straight from the metric vault."""
     t = Tables(spark, root)
     return sc.impact_sheet(sc.metric_rollup(t.metric_facts, t.metric_dim, AS_OF))
+
+
+def impact_dashboard_report(
+    spark: SparkSession, root: str, folder: str | None = None, *, start=None, end=None, market: str | None = None,
+    metric: str | None = None, limit: int = 20,
+) -> DataFrame:
+    """The whole impact dashboard: the worst markets with every metric, and the tables behind its other panels.
+
+    Those are written to ``folder`` as ``market_detail``, ``metric_trend``,
+    ``impact_summary`` and ``worst_markets``, by default under the shared work folder.
+    """
+    scores = Tables(spark, root).scorecard
+    panels = {
+        "market_detail": sc.market_detail(scores, market, start, end),
+        "metric_trend": sc.metric_trend(scores, metric, start, end),
+        "impact_summary": sc.impact_summary(scores, start, end),
+        "worst_markets": sc.worst_markets(scores, start, end),
+    }
+    write_parts(panels, folder or new_output_path(spark, "impact_dashboard"))
+    return sc.impact_report(scores, start, end, market, metric, limit)
+
+
+def scorecard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored scorecard up to date from the metric vault and write it as a new table."""
+    t = Tables(spark, root)
+    fresh = stored_copy(sc.metric_rollup(t.metric_facts, t.metric_dim, AS_OF), "vault_rollup")
+    return stored_copy(sc.refreshed_scorecard(t.scorecard, fresh), "scorecard")

@@ -6,6 +6,8 @@ exist yet (``errorifexists``), so a rerun never destroys earlier output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 
 # ISO 8601 local date-time with microseconds, so written timestamps read back exactly.
@@ -53,6 +55,11 @@ def write_json_records(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_parts(parts: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each table of a report as ``<folder>/<name>.parquet``; returns the paths by name."""
+    return {name: write_table(part, os.path.join(folder, f"{name}.parquet")) for name, part in parts.items()}
+
+
 def stored_copy(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once under the shared work folder and read it back.
 
