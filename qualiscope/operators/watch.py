@@ -67,8 +67,8 @@ def site_failure_spikes(contribution: DataFrame, days: int = 28, min_days: int =
     # The least of the negated sums: most failures first, then the first code.
     most = F.min(F.struct((F.lit(0.0) - F.col("failures")).alias("less"), "metric"))
     per_day = per_metric.groupBy("site_id", "day").agg(F.sum("failures").alias("failures"), most.alias("most"))
-    before = Window.partitionBy("site_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
-    usual = per_day.withColumn("usual", F.percentile("failures", F.lit(0.5)).over(before)).withColumn("n", F.count("failures").over(before))
+    before = Window.partitionBy("site_id").orderBy("number").rangeBetween(-days, -1)
+    usual = per_day.withColumn("number", F.unix_date("day")).withColumn("usual", F.percentile("failures", F.lit(0.5)).over(before)).withColumn("n", F.count("failures").over(before))
     return usual.filter((F.col("n") >= min_days) & (F.col("failures") > factor * F.col("usual"))).select(
         "site_id", "day", "failures", "usual", F.col("most.metric").alias("metric"), (F.lit(0.0) - F.col("most.less")).alias("metric_failures")
     )
