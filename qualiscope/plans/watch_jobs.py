@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qualiscope.operators import watch
+from qualiscope.operators import site_groups, watch
 from qualiscope.plans import cell_jobs, offender_jobs
 from qualiscope.sources.sinks import stored_copy
 from qualiscope.sources.tables import Tables
@@ -24,6 +24,12 @@ def site_failure_spikes(spark: SparkSession, root: str) -> DataFrame:
     return watch.site_failure_spikes(Tables(spark, root).contribution)
 
 
+def site_problem_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Sites grouped by their mix of failing metrics, to plan one remedy for many."""
+    profiles = site_groups.failure_profiles(Tables(spark, root).contribution)
+    return site_groups.problem_groups(stored_copy(profiles, "failure_profiles"))
+
+
 def cell_congestion(spark: SparkSession, root: str) -> DataFrame:
     """Which cells slow down when they are busy, and so need capacity."""
     return watch.cell_congestion(cell_jobs.base(spark, root))

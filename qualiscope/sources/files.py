@@ -6,6 +6,7 @@
   ``posexplode`` instead of relying on row order, which Spark does not keep.
 * Cluster mapping: one CSV with a header, columns submarket and cluster.
 * Scorecard records: JSON files, each one array of records.
+* Contribution records: JSON Lines whose fields are all text.
 
 A missing file or folder reads as an empty table with the declared schema.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qualiscope.functions.numeric import clean_nonnegative, clean_signed
 from qualiscope.sources.tables import SCHEMAS
 
 SCORECARD_RECORD_SCHEMA = T.StructType(
@@ -33,6 +35,12 @@ SCORECARD_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# The contribution feed as records of text fields.
+CONTRIBUTION_RECORD_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS["contribution"]])
+
+# Text that is a number: decimal, with or without exponent, or one of the special values.
+_NUMBER = r"(?i)^[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|inf|infinity|nan)$"
+
 # A line of a CSV file with its end: fields quoted from their first character
 # may hold line breaks, all others end with the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
@@ -118,3 +126,36 @@ def read_scorecard_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("metric_value").alias("value"),
         F.col("impact"),
     )
+
+
+def read_contribution_records(spark: SparkSession, path: str) -> DataFrame:
+    """Contribution records whose measures arrive as text, typed and cleaned.
+
+    One row per record, repeats included, with the feed's labels as written.
+    ``failures``, ``contribution``, ``actual`` and ``target`` are the measures'
+    numbers, blanks around them aside.  Absent or unreadable ones, NaN and
+    infinities become 0, and so do negatives except in ``contribution``.
+    ``unreadable`` counts the measures that are there but aren't numbers.
+    Periods that aren't timestamps are null.
+    """
+    try:
+        raw = spark.read.schema(CONTRIBUTION_RECORD_SCHEMA).json(path)
+    except AnalysisException as err:
+        if not _missing(err):
+            raise
+        raw = spark.createDataFrame([], CONTRIBUTION_RECORD_SCHEMA)
+    measures = ["extra_failures", "idx_contr", "actual", "target"]
+    trimmed = raw.withColumns({c: F.regexp_replace(c, r"^\s+|\s+$", "") for c in measures})
+    readable = {c: F.col(c).rlike(_NUMBER) for c in measures}
+    number = {c: F.when(readable[c], F.col(c)) for c in measures}
+    unreadable = [F.coalesce((~readable[c]).cast("int"), F.lit(0)) for c in measures]
+    return trimmed.select(
+        "site_id", "metric", "focus_level",
+        *[F.col(c).try_cast("timestamp_ntz").alias(c) for c in ("period_start", "period_end")],
+        clean_nonnegative(number["extra_failures"]).alias("failures"),
+        clean_signed(number["idx_contr"]).alias("contribution"),
+        clean_nonnegative(number["actual"]).alias("actual"),
+        clean_nonnegative(number["target"]).alias("target"),
+        "submarket", "cluster", "vendor",
+        sum(unreadable[1:], unreadable[0]).alias("unreadable"),
+    )
