@@ -410,4 +410,4 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, *, id_col: str = "doc
     extra = stored(extra, "near-duplicates")
     if extra.count() <= BROADCAST_IDS:
         extra = F.broadcast(extra)
-    return docs.join(extra, docs[id_col] == F.col("extra"), "left_anti")
+    return docs.join(extra, docs[id_col] == extra["extra"], "left_anti")
