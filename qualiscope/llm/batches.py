@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Text that a Python worker takes at once.  What is computed from its words takes
+# many times as much memory, and a worker gives little of that back afterwards.
+PORTION_BYTES = 1 << 22
+
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Split a stream sorted by the integer column ``key`` into one table per key value.
@@ -33,7 +37,7 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: int, size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], text: int, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece have about ``size`` bytes, or are one longer text."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -54,7 +58,7 @@ def add_columns(
     *,
     keep: Sequence[str] | None = None,
     inputs: Sequence = (),
-    size: int = 1 << 24,
+    size: int = PORTION_BYTES,
     as_text: bool = True,
 ) -> DataFrame:
     """Add what ``function`` computes from the texts, a bounded portion at a time.

@@ -32,6 +32,11 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 TILE_SETS = 1000
 TILE_SHINGLES = 2_000_000
 
+# Cells of a 0/1 matrix of sets and shingles, and rows of a tile's results that are computed
+# at once.  They only bound the scratch arrays.
+MATRIX_CELLS = 1 << 21
+ROWS_AT_ONCE = 256
+
 # Sets that may link through others are compared all with all up to this many
 # parts of a tile's size, beyond that only where they share a sketch block.
 WHOLE_PARTS = 16
@@ -158,9 +163,14 @@ def sketch_blocks(shingles: np.ndarray, first: np.ndarray, threshold: Threshold,
 
 def parity_sketches(shingles: np.ndarray, first: np.ndarray, bits: int = TILE_BITS) -> np.ndarray:
     """A short parity sketch of every set, as rows of 64-bit words."""
-    of = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    flips = np.bincount(of * bits + (shingles % np.uint64(bits)).astype(np.int64), minlength=(len(first) - 1) * bits)
-    return np.packbits((flips & 1).astype(np.uint8).reshape(-1, bits), axis=1).view(np.uint64)
+    sketches = np.zeros((len(first) - 1, bits // 64), dtype=np.uint64)
+    for row in range(0, len(sketches), ROWS_AT_ONCE):
+        begins = first[row : row + ROWS_AT_ONCE + 1]
+        of, own = np.repeat(np.arange(len(begins) - 1), np.diff(begins)), shingles[begins[0] : begins[-1]]
+        flips = np.bincount(of * bits + (own % np.uint64(bits)).astype(np.int64), minlength=(len(begins) - 1) * bits)
+        flips = (flips & 1).astype(np.uint8).reshape(-1, bits)
+        sketches[row : row + ROWS_AT_ONCE] = np.packbits(flips, axis=1).view(np.uint64)
+    return sketches
 
 
 def may_link(shingles: np.ndarray, first: np.ndarray, threshold: Threshold) -> np.ndarray:
@@ -200,14 +210,19 @@ def _linked(shingles: np.ndarray, first: np.ndarray, threshold: Threshold) -> It
     keep = shared[column]
     owner, column = owner[keep], (np.cumsum(shared) - 1)[column[keep]]
     # Counts of common shingles, as products of 0/1 matrices: exact in float32 below 2**24.
-    common = np.zeros((count, count), dtype=np.float64)
-    wide = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, wide):
+    common = np.zeros((count, count), dtype=np.int32)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    wide = min(columns, MATRIX_CELLS // count + 1)
+    for start in range(0, columns, max(wide, 1)):
         a, b = np.searchsorted(column, (start, start + wide))
         has = np.zeros((count, wide), dtype=np.float32)
         has[owner[a:b], column[a:b] - start] = 1
-        common += has @ has.T
-    links = threshold.whole * common >= threshold.part * (sizes[:, None] + sizes[None, :] - common)
+        for row in range(0, count, ROWS_AT_ONCE):
+            common[row : row + ROWS_AT_ONCE] += (has[row : row + ROWS_AT_ONCE] @ has.T).astype(np.int32)
+    links = np.zeros((count, count), dtype=bool)
+    for row in range(0, count, ROWS_AT_ONCE):
+        some, both = slice(row, row + ROWS_AT_ONCE), common[row : row + ROWS_AT_ONCE].astype(np.int64)
+        links[some] = threshold.whole * both >= threshold.part * (sizes[some, None] + sizes - both)
     np.fill_diagonal(links, False)
     waiting = links.any(axis=1)
     while waiting.any():
@@ -237,6 +252,26 @@ def shingle_classes(docs: DataFrame, *, id_col: str, text_col: str, size: int) -
     return narrow.mapInArrow(sets, f"doc {kind}, n_shingles long, set_id long")
 
 
+def sketch_texts(batches: Iterator[pa.RecordBatch], size: int, threshold: Threshold, load: int) -> Iterator[pa.RecordBatch]:
+    """The sketch blocks of a stream of texts: ``key``, ``set_id``, and ``slack``, which is how many
+    blocks the set may leave out, doubled, and 1 more in the sketch for the next size band.
+    """
+    seen: set[int] = set()
+    for batch in portions(batches, text=0):
+        shingles, first = shingle_sets(batch.column(0), size)
+        ids = set_ids(shingles, first)
+        # Copies meet by their set id; one sketch for all copies in a task will do.
+        fresh = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], dtype=bool)
+        shingles = shingles[np.repeat(fresh, np.diff(first))]
+        first, ids = np.append(0, np.cumsum(np.diff(first)[fresh])), ids[fresh]
+        for neighbour in (0, 1):
+            keys, of, spare = sketch_blocks(shingles, first, threshold, load, neighbour)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids[of]), pa.array(2 * spare + neighbour)],
+                names=["key", "set_id", "slack"],
+            )
+
+
 def candidate_groups(docs: DataFrame, *, text_col: str, size: int, threshold: Threshold, load: int) -> DataFrame:
     """Groups of shingle sets such that any two sets that link meet in one: ``group``, ``set_id``.
 
@@ -247,24 +282,10 @@ def candidate_groups(docs: DataFrame, *, text_col: str, size: int, threshold: Th
     fills a document.
     """
 
-    def blocks(batches):
-        seen: set[int] = set()
-        for batch in portions(batches, text=0):
-            shingles, first = shingle_sets(batch.column(0), size)
-            ids = set_ids(shingles, first)
-            # Copies meet by their set id; one sketch for all copies in a task will do.
-            fresh = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], dtype=bool)
-            shingles = shingles[np.repeat(fresh, np.diff(first))]
-            first, ids = np.append(0, np.cumsum(np.diff(first)[fresh])), ids[fresh]
-            for neighbour in (0, 1):
-                keys, of, spare = sketch_blocks(shingles, first, threshold, load, neighbour)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(ids[of]), pa.array(2 * spare + neighbour)],
-                    names=["key", "set_id", "slack"],
-                )
-
     texts = docs.select(F.col(text_col).cast("string").alias("text")).filter("text is not null")
-    rows = texts.mapInArrow(blocks, "key long, set_id long, slack long")
+    rows = texts.mapInArrow(
+        lambda batches: sketch_texts(batches, size, threshold, load), "key long, set_id long, slack long"
+    )
     by_key = Window.partitionBy("key")
     shared = rows.withColumn("sets", F.count(F.lit(1)).over(by_key)).filter("sets > 1")
     # The slack also tells apart a set's sketches for its own band and the next.

@@ -1,6 +1,9 @@
-"""Parity sketches: what they say about two sets' difference."""
+"""Parity sketches: what they say about two sets' difference, and the memory they take."""
+
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from qualiscope.llm import ngram_join
@@ -47,3 +50,34 @@ def test_linked_sets_share_a_block_that_neither_leaves_out(part):
                 assert len(both) > max(min(keys[a][k] for k in both), min(keys[b][k] for k in both))
                 links += 1
     assert links > 5
+
+
+def test_memory_of_sketching_does_not_grow_with_the_batch():
+    # Made-up texts of random words, 24 MB in one batch.
+    random = np.random.default_rng(1)
+    words = random.integers(10**6, 10**7, (1000, 3000)).astype(str)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(w) for w in words.tolist()])], names=["text"])
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in ngram_join.sketch_texts(iter([batch]), 5, ngram_join.Threshold(80), 5))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows > 1000 * 600
+    assert most < 3 * batch.nbytes
+
+
+def test_memory_of_comparing_many_sets():
+    # Made-up near copies, as many as two parts of a large group have.
+    random = np.random.default_rng(2)
+    base = random.integers(0, 1 << 63, 260).tolist()
+    sets = [set(base[i % 40 :]) | set(random.integers(0, 1 << 63, i % 40).tolist()) for i in range(2 * ngram_join.TILE_SETS)]
+    shingles, first = as_sets(sets)
+    tracemalloc.start()
+    try:
+        links = list(ngram_join.linked_in(shingles, first, ngram_join.Threshold(80)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert {b for _, b in links} >= {i for i in range(1, len(sets)) if i % 40 < 20}
+    assert most < 60_000_000
