@@ -147,15 +147,18 @@ def read_contribution_records(spark: SparkSession, path: str) -> DataFrame:
     measures = ["extra_failures", "idx_contr", "actual", "target"]
     trimmed = raw.withColumns({c: F.regexp_replace(c, r"^\s+|\s+$", "") for c in measures})
     readable = {c: F.col(c).rlike(_NUMBER) for c in measures}
-    number = {c: F.when(readable[c], F.col(c)) for c in measures}
     unreadable = [F.coalesce((~readable[c]).cast("int"), F.lit(0)) for c in measures]
-    return trimmed.select(
+    # A step of its own: the cleaning below tests each number several times, which would parse its text each time.
+    numbers = trimmed.withColumns(
+        {c: F.when(readable[c], F.col(c).try_cast("double")) for c in measures}
+        | {"unreadable": sum(unreadable[1:], unreadable[0])}
+    )
+    return numbers.select(
         "site_id", "metric", "focus_level",
         *[F.col(c).try_cast("timestamp_ntz").alias(c) for c in ("period_start", "period_end")],
-        clean_nonnegative(number["extra_failures"]).alias("failures"),
-        clean_signed(number["idx_contr"]).alias("contribution"),
-        clean_nonnegative(number["actual"]).alias("actual"),
-        clean_nonnegative(number["target"]).alias("target"),
-        "submarket", "cluster", "vendor",
-        sum(unreadable[1:], unreadable[0]).alias("unreadable"),
+        clean_nonnegative("extra_failures").alias("failures"),
+        clean_signed("idx_contr").alias("contribution"),
+        clean_nonnegative("actual").alias("actual"),
+        clean_nonnegative("target").alias("target"),
+        "submarket", "cluster", "vendor", "unreadable",
     )

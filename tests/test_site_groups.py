@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import re
 
 import numpy as np
 import pytest
@@ -82,3 +83,11 @@ def test_measures_that_arrive_as_text(spark, tmp_path):
 
 def test_no_contribution_records(spark, tmp_path):
     assert files.read_contribution_records(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_each_measure_is_parsed_once(spark, tmp_path):
+    # A made-up record: the plan is the same for any.
+    (tmp_path / "feed.json").write_text(json.dumps({"extra_failures": "1"}) + "\n")
+    plan = files.read_contribution_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    for measure in ("extra_failures", "idx_contr", "actual", "target"):
+        assert len(re.findall(rf"try_cast\({measure}#\d+ as double\)", plan)) == 1, plan
