site_failure_change: build the failure grid without shuffling it for a second join

Symptom: the day-over-day changes shuffle 141 MB for a feed of 33 MB.
Evidence: every row of the zero-filled grid, 2,877,946 from 521,309 observed values, was shuffled once to look up its value in a second join and once more for the comparison with the day before.
Fix: each site's day carries its observed values by metric, so pairing days with metrics gives finished grid rows; these are shuffled once, by series, for the comparison. The node and market grids are built the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 516 s, shuffle 1.58 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.42 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 1975 -> 1722 s, shuffle 9.93 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.61 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 571 -> 582 s, shuffle 1.43 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 243 -> 201 MB.

@@ -334,18 +334,26 @@ def node_summary(cells: DataFrame, node: str | None = None) -> DataFrame:
 def dense_grid(values: DataFrame, group: list[str], axis_a: str, axis_b: str, measures: dict[str, Column]) -> DataFrame:
     """Aggregate ``measures`` on (group, a, b) over the product of each group's observed axes.
 
-    Axes are deduplicated per group before they are paired, so the pairing
-    is an equi-join on the group key whose output is exactly the grid.
-    Missing cells are left null for the caller to fill.  The grouped values
-    hold the same axes as the input and are far fewer, so they are stored and
-    read for the cells and both axes, and ``values`` is read once.
+    The grouped values hold the same axes as the input and are far fewer, so
+    they are stored and read for both axes, and ``values`` is read once.  Each
+    (group, b) carries its cells as a map by a.  Pairing it with the group's
+    values of a then gives the finished grid, whose rows can be many more than
+    the cells and are neither shuffled nor joined again.  ``axis_a`` should be
+    the shorter axis, as it sets the size of the maps.
+    Missing cells are left null for the caller to fill.
     """
     cells = values.groupBy(*group, axis_a, axis_b).agg(*[m.alias(k) for k, m in measures.items()])
     cells = stored_copy(cells, "grid_values")
     a = cells.select(*group, axis_a).distinct()
-    b = cells.select(*group, axis_b).distinct()
-    axes = a.join(b, group, "inner") if group else a.crossJoin(b)
-    return axes.join(cells, [*group, axis_a, axis_b], "left")
+    # A null has its place on an axis, but its cells stay empty.
+    placed = F.col(axis_a).isNotNull() & F.col(axis_b).isNotNull()
+    by_a = F.map_from_entries(F.collect_list(F.when(placed, F.struct(axis_a, F.struct(*measures)))))
+    # Dealt by group, the cells are in place both for this aggregate and for the join.
+    dealt = cells.repartition(*group) if group else cells
+    b = dealt.groupBy(*group, axis_b).agg(by_a.alias("_cells"))
+    grid = b.join(a, group, "inner") if group else b.crossJoin(a)
+    cell = F.try_element_at("_cells", F.col(axis_a))
+    return grid.select(*group, axis_a, axis_b, *[cell[k].alias(k) for k in measures])
 
 
 def node_traffic_matrix(cells: DataFrame, node: str | None = None) -> DataFrame:

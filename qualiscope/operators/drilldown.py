@@ -92,11 +92,16 @@ def site_failure_grid(daily: DataFrame) -> DataFrame:
 
 
 def site_failure_change(grid: DataFrame) -> DataFrame:
-    """Change against the previous day of the same site and label."""
+    """Change against the previous day of the same site and label.
+
+    The rows are dealt by series first: a grid comes in partitions sized for
+    the fewer cells it was built from, and sorting those would take more memory.
+    """
     w = Window.partitionBy("site_id", "metric_label").orderBy("day")
     prev = F.lag("failures").over(w)
     return (
-        grid.withColumn("_prev", prev)
+        grid.repartition("site_id", "metric_label")
+        .withColumn("_prev", prev)
         .withColumn("change", F.col("failures") - F.col("_prev"))
         .withColumn(
             "pct_change",

@@ -110,6 +110,24 @@ def test_district_lookup_last_line_wins(spark):
     assert got == {("S1", "West"), ("S2", "")}
 
 
+def test_failure_grid_with_nulls_and_shared_labels(spark):
+    one, two = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    daily = spark.createDataFrame(
+        [
+            ("S1", "A", one, 1.0), ("S1", "A", one, 2.0), ("S1", "B", two, 5.0), ("S1", None, one, 7.0),
+            ("S1", "A", None, 9.0), (None, "A", one, 4.0), ("S2", "A", one, None), ("S2", "", two, 6.0),
+        ],
+        "site_id string, metric_label string, day date, avg_failures double",
+    )
+    grid = [tuple(r) for r in drilldown.site_failure_grid(daily).collect()]
+    filled = {("S1", "A", one): 3.0, ("S1", "B", two): 5.0, ("S2", "", two): 6.0}
+    cells = [("S1", a, b) for a in ("A", "B", None) for b in (one, two, None)]
+    cells += [("S2", a, b) for a in ("A", "") for b in (one, two)]
+    assert len(grid) == len(cells)
+    assert {r[:3]: r[3] for r in grid} == {c: filled.get(c, 0.0) for c in cells}
+    assert drilldown.site_failure_grid(daily.limit(0)).count() == 0
+
+
 def test_failure_change(spark):
     grid = spark.createDataFrame(
         [("S1", "V-CDR", dt.date(2025, 1, d), v) for d, v in ((1, 10.0), (2, 0.0), (3, 5.0))],

@@ -135,3 +135,12 @@ def test_lookups_are_broadcast(spark, smallest):
     for job in (offender_jobs.site_offenders, lookup_jobs.site_districts, scorecard_jobs.named_metric_facts):
         plan = plan_text(job(spark, smallest))
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, job.__name__
+
+
+def test_changes_move_a_grid_once_and_never_join_it(spark, smallest):
+    lines = plan_text(site_jobs.site_failure_change(spark, smallest)).splitlines()
+    joins = [i for i, line in enumerate(lines) if "Join" in line]
+    # The one join pairs the axes; its rows, the grid's, are dealt by series for the window above.
+    assert len(joins) == 1, "\n".join(lines)
+    moves = [line for line in lines[: joins[0]] if "Exchange" in line]
+    assert len(moves) == 1 and "hashpartitioning(site_id" in moves[0] and "metric_label" in moves[0], "\n".join(lines)
