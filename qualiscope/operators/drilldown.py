site_day_total: totals are added up where the grid is built

Symptom: the total failures of each site and day shuffle 127 MB for a feed of 33 MB.
Evidence: the rows of the zero-filled grid were shuffled for a second join by site, metric and day, and the sums made from them (1,374,703 rows for 266,440 totals) were shuffled again by site and day.
Fix: the grid now comes with each site's rows in one partition (see the change before this one), so the totals need no shuffle of their own; a plan test and the description hold that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 406 s, shuffle 1.49 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 453 -> 201 MB; at 6 GB of input CPU 1512 -> 1035 s, shuffle 9.39 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.61 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 789 -> 646 MB; with hot keys, at 1 GB of input CPU 430 -> 371 s, shuffle 1.35 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 411 -> 201 MB.

@@ -119,7 +119,11 @@ def site_failure_change(grid: DataFrame) -> DataFrame:
 
 
 def site_day_total(grid: DataFrame, active: list[str] | None = None) -> DataFrame:
-    """Failures summed over the active labels for each site and grid day."""
+    """Failures summed over the active labels for each site and grid day.
+
+    A grid straight from ``site_failure_grid`` has each site's rows in one
+    partition, so they are added up there without a shuffle.
+    """
     is_active = F.lit(True) if active is None else F.col("metric_label").isin(list(active))
     return grid.groupBy("site_id", "day").agg(
         F.coalesce(F.sum(F.when(is_active, F.col("failures"))), F.lit(0.0)).alias("total_failures"),

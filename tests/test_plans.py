@@ -144,3 +144,10 @@ def test_changes_move_a_grid_once_and_never_join_it(spark, smallest):
     assert len(joins) == 1, "\n".join(lines)
     moves = [line for line in lines[: joins[0]] if "Exchange" in line]
     assert len(moves) == 1 and "hashpartitioning(site_id" in moves[0] and "metric_label" in moves[0], "\n".join(lines)
+
+
+def test_day_totals_add_up_a_grid_where_it_is_built(spark, smallest):
+    lines = plan_text(site_jobs.site_day_total(spark, smallest)).splitlines()
+    first_join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert any("HashAggregate(keys=[site_id" in line for line in lines[:first_join]), "\n".join(lines)
+    assert not any("Exchange" in line for line in lines[:first_join]), "\n".join(lines)
